@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.operators.scan import CHUNK, Chunking, keyed_previous
+from sensorflow.operators.scan import CHUNK, Chunking, keyed_previous, keyed_running_sums
 
 
 def _ensure_chunks(df: DataFrame, order: str, chunking: Chunking | None) -> tuple[DataFrame, Chunking]:
@@ -38,3 +38,76 @@ def jump_alerts(df: DataFrame, threshold: float = 10.0, key: str = "id", order:
     diff = F.abs(F.col(value) - prev)
     alerts = r.where(prev.isNotNull() & ~F.isnan(diff) & (diff >= F.lit(threshold)))
     return alerts.select(order, key, prev.alias("previous"), F.col(value).alias("current"))
+
+
+# Alert text of the sustained-rise alert: "sensor <id> temperature rose for <n> s".
+RISE_MESSAGE_PARTS = ("传感器", "温度连续", "s上升")
+SMALLEST_POSITIVE_DOUBLE = 4.9e-324
+
+
+def rise_message(key: str, interval_s: int):
+    head, middle, tail = RISE_MESSAGE_PARTS
+    return F.concat(F.lit(head), F.col(key), F.lit(middle), F.lit(str(interval_s)), F.lit(tail))
+
+
+def rise_alerts(df: DataFrame, interval_s: int = 10, key: str = "id", order: tuple[str, ...] = ("seq",),
+                clock: str = "arrival", value: str = "temperature",
+                initial: float = SMALLEST_POSITIVE_DOUBLE, carry: tuple[str, ...] = (),
+                chunking: Chunking | None = None) -> DataFrame:
+    """Alert when a key's value rises and shows no flat or falling reading for
+    ``interval_s`` seconds of ``clock``.
+
+    Per key, in ``order``: a reading above the last value with no pending timer
+    sets one at ``clock + interval``; an equal or lower reading cancels it; a
+    timer due at or before a reading's clock fires before that reading; firing
+    clears only the timer; timers pending at the end fire.  A NaN neither sets
+    nor cancels, nor does the reading after it.  The last value starts at
+    ``initial`` (the smallest positive double).
+
+    Plan: classify each reading against the previous one (chunked scan), cut
+    each key's readings into runs that end at a fall, and fold each run's
+    rising clocks into the chain of deadlines with ``F.aggregate``.
+
+    Returns ``key, fired_at, message`` and the ``carry`` columns of the reading
+    that set the timer.
+    """
+    df, chunking = _ensure_chunks(df, order[0], chunking)
+    r = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    r = keyed_previous(r, [key], list(order), [value], chunking)
+    v = F.col(value)
+    prev = F.coalesce(F.col("prev_" + value), F.lit(initial))
+    kind = F.when(F.isnan(v) | F.isnan(prev), F.lit(0)).when(v > prev, F.lit(1)).otherwise(F.lit(-1))
+    r = r.withColumn("_kind", kind)
+    r = keyed_running_sums(r, [key], list(order), {"_falls": F.when(F.col("_kind") == -1, F.lit(1))},
+                           chunking)
+    run = F.col("_falls") - F.when(F.col("_kind") == -1, F.lit(1)).otherwise(F.lit(0))
+    c_us = F.unix_micros(F.col(clock))
+    rise = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], c_us.alias("c"),
+                    *[F.col(x).alias(x) for x in carry])
+    runs = r.groupBy(key, run.alias("_run")).agg(
+        F.sort_array(F.collect_list(F.when(F.col("_kind") == 1, rise))).alias("rises"),
+        F.max(F.when(F.col("_kind") == -1, c_us)).alias("fall_us"))
+
+    step_us = interval_s * 1_000_000
+    setter_type = runs.schema["rises"].dataType.elementType
+    fired_type = f"array<struct<due:bigint,setter:{setter_type.simpleString()}>>"
+    init = F.struct(F.lit(None).cast("bigint").alias("due"), F.lit(None).cast(setter_type).alias("setter"),
+                    F.array().cast(fired_type).alias("out"))
+
+    def step(acc, x):
+        due_passed = acc["due"].isNotNull() & (acc["due"] <= x["c"])
+        fired = F.when(due_passed, F.concat(acc["out"], F.array(
+            F.struct(acc["due"].alias("due"), acc["setter"].alias("setter"))))).otherwise(acc["out"])
+        arm = acc["due"].isNull() | due_passed
+        return F.struct(F.when(arm, x["c"] + F.lit(step_us)).otherwise(acc["due"]).alias("due"),
+                        F.when(arm, x).otherwise(acc["setter"]).alias("setter"),
+                        fired.alias("out"))
+
+    folded = runs.select(key, "fall_us", F.aggregate("rises", init, step).alias("s"))
+    pending_fires = F.col("s.due").isNotNull() & (F.col("fall_us").isNull() | (F.col("fall_us") >= F.col("s.due")))
+    all_fired = F.when(pending_fires, F.concat(F.col("s.out"), F.array(
+        F.struct(F.col("s.due").alias("due"), F.col("s.setter").alias("setter"))))).otherwise(F.col("s.out"))
+    out = folded.select(key, F.explode(all_fired).alias("f"))
+    return out.select(key, F.timestamp_micros(F.col("f.due")).alias("fired_at"),
+                      rise_message(key, interval_s).alias("message"),
+                      *[F.col(f"f.setter.{x}").alias(x) for x in carry])

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -26,7 +27,9 @@ def build_session(master: str | None = None, app_name: str = "sensorflow",
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -35,6 +38,7 @@ def prepare(spark: SparkSession) -> SparkSession:
                 "spark.sql.adaptive.skewJoin.enabled",
                 "spark.sql.execution.arrow.pyspark.enabled"):
         spark.conf.set(key, DEFAULT_CONF[key])
+    ship_package(spark)
     return spark
 
 
@@ -51,3 +55,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     return root.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sensorflow`` importable on executors when it runs from a source
+    checkout rather than an installed package (like ``--py-files``).
+
+    Python functions that Spark sends to executors (pandas UDFs, grouped maps)
+    refer to this package by name."""
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="sensorflow-pkg-")
+    archive = os.path.join(folder, "sensorflow.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -22,17 +22,16 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else
+                  (x if x is not None else 0)) for x in row)
 
 
 def normalise(rows) -> list[tuple]:
