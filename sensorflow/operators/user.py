@@ -80,95 +80,145 @@ def rich_map(df: DataFrame, fn: Callable[[pd.DataFrame, Any, int], pd.DataFrame]
     return df.mapInPandas(run, schema)
 
 
+def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Re-cut Arrow batches of a partition sorted by ``keys`` so that no group
+    is split: each yielded frame holds whole groups only.  Memory stays bounded
+    by one batch plus one group."""
+    carry: pd.DataFrame | None = None
+    for batch in batches:
+        if carry is not None and len(carry):
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if not len(batch):
+            continue
+        last = batch[keys].iloc[-1]
+        same = (batch[keys] == last).all(axis=1).to_numpy()
+        start = int(same.argmax())
+        if start:
+            yield batch.iloc[:start]
+        carry = batch.iloc[start:].reset_index(drop=True)
+    if carry is not None and len(carry):
+        yield carry
+
+
+def apply_windows(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                  schema: str) -> DataFrame:
+    """Pass whole groups (windows) of ``keys`` to ``fn``.
+
+    Rows are clustered by ``keys`` and sorted within each task; ``fn`` receives
+    frames that contain one or more complete groups, never part of one, and
+    returns result rows for them.  One Python call per batch, not per group."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in complete_groups(batches, keys):
+            out = fn(frame)
+            if len(out):
+                yield out
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
+
+
 @dataclass(frozen=True)
 class MergeableAggregate:
     """A user aggregate given by an empty accumulator, add, merge and result.
 
-    ``zero()`` makes an accumulator; ``add(acc, rows)`` folds a pandas frame of
-    rows into it; ``merge(a, b)`` combines two partial accumulators in any
-    order; ``result(acc)`` gives the output values (a tuple matching
-    ``result_schema``).  Accumulators are tuples matching ``state_schema``.
+    Accumulators are rows of ``state_schema``.  ``add(rows, keys)`` folds a
+    pandas frame of input rows into one accumulator row per key; ``merge(states,
+    keys)`` combines accumulator rows per key in any order; ``result(states)``
+    turns accumulator rows into output columns of ``result_schema`` (a double
+    column that can be null uses object dtype: None for null).  All three
+    work on whole frames, so the Python cost is per batch, not per group.
     """
 
-    zero: Callable[[], tuple]
-    add: Callable[[tuple, pd.DataFrame], tuple]
-    merge: Callable[[tuple, tuple], tuple]
-    result: Callable[[tuple], tuple]
+    add: Callable[[pd.DataFrame, list[str]], pd.DataFrame]
+    merge: Callable[[pd.DataFrame, list[str]], pd.DataFrame]
+    result: Callable[[pd.DataFrame], pd.DataFrame]
     state_schema: str
     result_schema: str
 
 
+def _fields(ddl: str) -> list[tuple[str, str]]:
+    return [(f.split()[0].strip("`"), f.split()[1].lower()) for f in (x.strip() for x in ddl.split(","))]
+
+
 def aggregate_groups(df: DataFrame, keys: list[str], agg: MergeableAggregate) -> DataFrame:
     """Apply ``agg`` per group of ``keys`` in two phases.
 
-    Phase one folds each task's rows into one partial accumulator per group
-    (``mapInPandas``, no shuffle); phase two shuffles only the partials and
-    merges them per group (``applyInPandas``).  A hot group thus sends at most
-    one partial per task across the network, never its rows."""
+    Phase one folds each task's rows into one accumulator per group without a
+    shuffle (``mapInPandas``); phase two shuffles only those accumulators,
+    clusters and sorts them by key, and merges whole groups.  A hot group
+    therefore sends at most one accumulator per task across the network."""
     key_fields = [f for f in df.schema.fields if f.name in keys]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
-    partial_schema = f"{key_ddl}, {agg.state_schema}"
-    state_names = [s.strip().split()[0].strip("`") for s in agg.state_schema.split(",")]
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict[tuple, tuple] = {}
-        for batch in batches:
-            for key, rows in batch.groupby(keys, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                accs[key] = agg.add(accs.get(key, agg.zero()), rows)
-        if accs:
-            out = [(*k, *a) for k, a in accs.items()]
-            yield pd.DataFrame(out, columns=[*keys, *state_names])
-
+    state_names = [n for n, _ in _fields(agg.state_schema)]
+    result_fields = _fields(agg.result_schema)
+    doubles = [n for n, t in result_fields if t in ("double", "float")]
     # Arrow turns a pandas NaN into null, so each double result travels with a
     # NaN flag and NaN is restored on the JVM side.
-    result_fields = [(f.split()[0].strip("`"), f.split()[1].lower()) for f in
-                     (x.strip() for x in agg.result_schema.split(","))]
-    doubles = [n for n, t in result_fields if t in ("double", "float")]
-    flagged_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields]
-                               + [f"`{n}` {t}" for n, t in result_fields]
-                               + [f"`_nan_{n}` boolean" for n in doubles])
-
-    def final(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.zero()
-        for row in parts[state_names].itertuples(index=False, name=None):
-            acc = agg.merge(acc, row)
-        values = dict(zip([n for n, _ in result_fields], agg.result(acc)))
-        flags = [isinstance(values[n], float) and np.isnan(values[n]) for n in doubles]
-        return pd.DataFrame([(*key, *values.values(), *flags)])
-
-    partials = df.mapInPandas(partial, partial_schema)
-    merged = partials.groupBy(*keys).applyInPandas(final, flagged_schema)
+    out_schema = ", ".join([key_ddl] + [f"`{n}` {t}" for n, t in result_fields]
+                           + [f"`_nan_{n}` boolean" for n in doubles])
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [agg.add(batch, keys) for batch in batches if len(batch)]
+        if parts:
+            merged = agg.merge(pd.concat(parts, ignore_index=True), keys)
+            yield merged[[*keys, *state_names]]
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in complete_groups(batches, keys):
+            states = agg.merge(frame, keys)
+            res = agg.result(states)
+            out = states[keys].reset_index(drop=True)
+            for n, _ in result_fields:
+                out[n] = res[n].to_numpy()
+            for n in doubles:
+                out[f"_nan_{n}"] = _nan_flags(res[n])
+            yield out
+
+    partials = df.mapInPandas(partial, f"{key_ddl}, {agg.state_schema}")
+    merged = (partials.repartition(*keys).sortWithinPartitions(*keys)
+              .mapInPandas(final, out_schema))
     restored = [F.when(F.col(f"_nan_{n}"), F.lit(float("nan"))).otherwise(F.col(n)).alias(n)
                 if n in doubles else F.col(n) for n, _ in result_fields]
     return merged.select(*keys, *restored)
 
 
-def _count_mean_add(acc: tuple, rows: pd.DataFrame) -> tuple:
+def _nan_flags(values: pd.Series) -> np.ndarray:
+    """True where a result is NaN.  Results that may also be null use object
+    dtype (None for null, float NaN for NaN), since float64 cannot tell them apart."""
+    if values.dtype == object:
+        return np.array([isinstance(v, float) and v != v for v in values], dtype=bool)
+    return np.isnan(values.to_numpy(dtype="float64"))
+
+
+def _count_mean_add(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     # pandas holds both null and NaN as NaN, so nulls arrive flagged separately.
-    values = rows["temperature"].to_numpy(dtype="float64")
+    t = rows["temperature"].to_numpy(dtype="float64")
     present = ~rows["temperature_is_null"].to_numpy(dtype=bool)
-    v = values[present]
-    nan = np.isnan(v)
-    return (acc[0] + len(rows), acc[1] + int(present.sum()), acc[2] + float(v[~nan].sum()),
-            bool(acc[3]) or bool(nan.any()))
+    nan = present & np.isnan(t)
+    work = rows[keys].assign(_n=present.astype("int64"), _v=np.where(present & ~nan, t, 0.0), _nan=nan)
+    g = work.groupby(keys, sort=False)
+    return g.agg(rows=("_n", "size"), n=("_n", "sum"), total=("_v", "sum"), has_nan=("_nan", "any")) \
+        .reset_index()
 
 
-def _count_mean_merge(a: tuple, b: tuple) -> tuple:
-    return (a[0] + b[0], a[1] + b[1], a[2] + b[2], bool(a[3]) or bool(b[3]))
+def _count_mean_merge(states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    g = states.groupby(keys, sort=False)
+    return g.agg(rows=("rows", "sum"), n=("n", "sum"), total=("total", "sum"),
+                 has_nan=("has_nan", "any")).reset_index()
 
 
-def _count_mean_result(acc: tuple) -> tuple:
-    rows, n, total, has_nan = acc
-    if n == 0:
-        return (int(rows), None)
-    return (int(rows), float("nan") if has_nan else total / n)
+def _count_mean_result(states: pd.DataFrame) -> pd.DataFrame:
+    n = states["n"].to_numpy(dtype="float64")
+    with np.errstate(invalid="ignore", divide="ignore"):
+        mean = np.where(states["has_nan"].to_numpy(dtype=bool), np.nan, states["total"].to_numpy() / n)
+    mean = pd.Series(mean, dtype=object)
+    mean[n == 0] = None
+    return pd.DataFrame({"cnt": states["rows"].to_numpy(dtype="int64"), "avg_temp": mean})
 
 
 # Row count plus mean of the non-null temperatures (NaN once a NaN is seen).
 # Rows need ``temperature`` and the boolean ``temperature_is_null``.
 COUNT_AND_MEAN = MergeableAggregate(
-    zero=lambda: (0, 0, 0.0, False),
     add=_count_mean_add,
     merge=_count_mean_merge,
     result=_count_mean_result,

@@ -65,6 +65,11 @@ WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRE
 SQL_OVER_ROWS_SQL = TABLE_OVER_ROWS_SQL.replace("AS avg_temp", "AS avgTemp")
 
 
+def count_window(rows: pd.DataFrame) -> pd.DataFrame:
+    """Window function: the sensor, the window end in ms and the rows it received."""
+    return rows.groupby(["id", "window_end_ms"], sort=False).size().reset_index(name="cnt")
+
+
 def _by_arrival(spark: SparkSession, folder: str):
     r = distinct_readings(spark, folder, ["id", "temperature", "arrival"])
     return r.where(F.col("id").isNotNull())
@@ -80,12 +85,7 @@ def tumbling_apply(spark: SparkSession, folder: str, size: str = "15 seconds") -
     emits the sensor, the window end in milliseconds and the count."""
     r = _by_arrival(spark, folder).withColumn("_w", windows.tumbling("arrival", size))
     r = r.select("id", F.unix_millis(F.col("_w.end")).alias("window_end_ms"), "seq", "temperature")
-
-    def window_function(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"id": [key[0]], "window_end_ms": [key[1]], "cnt": [len(rows)]})
-
-    return r.groupBy("id", "window_end_ms").applyInPandas(
-        window_function, "id string, window_end_ms bigint, cnt bigint")
+    return user.apply_windows(r, ["id", "window_end_ms"], count_window, "id string, window_end_ms bigint, cnt bigint")
 
 
 def user_aggregate(spark: SparkSession, folder: str, size: str = "15 seconds") -> DataFrame:
