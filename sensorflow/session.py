@@ -70,6 +70,14 @@ def ship_package(spark: SparkSession) -> None:
     import tempfile
     import zipfile
 
+    import sys
+
+    from pyspark import cloudpickle
+
+    # The stateful-processor runner that Spark starts for transformWithState
+    # does not see added Python files, so functions and classes of this
+    # package travel by value.
+    cloudpickle.register_pickle_by_value(sys.modules["sensorflow"])
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
