@@ -68,35 +68,39 @@ def min_with_lateness(status_df: DataFrame, size_s: int = 15, delay_s: int = 2,
     joined = status_df.where(F.col("status") != TOO_LATE)
     v = F.col(value)
     cand = F.when(v.isNotNull(), F.struct(v.alias("v"), F.col(order).alias("o"), F.col(ts).alias("t")))
+    on_time = (F.col("status") == ON_TIME) & v.isNotNull()
 
-    on_time = (joined.where((F.col("status") == ON_TIME) & v.isNotNull())
-               .groupBy(key, "_wstart").agg(F.min(cand).alias("m")))
+    # One pass per (key, window): running minimum for late firings, the
+    # minimum of the on-time rows for the first firing, and late numbering.
+    w_run = Window.partitionBy(key, "_wstart").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    w_all = Window.partitionBy(key, "_wstart")
+    w_ord = Window.partitionBy(key, "_wstart").orderBy(order)
+    running = joined.select(
+        key, "_wstart", order, "status",
+        F.min(cand).over(w_run).alias("m"),
+        F.min(F.when(on_time, cand)).over(w_all).alias("m_on_time"),
+        F.row_number().over(w_ord).alias("_rn"))
+    late = running.where((F.col("status") == LATE_OK) & F.col("m").isNotNull())
+    w_late = Window.partitionBy(key, "_wstart").orderBy(order)
+    has_on_time = F.when(F.col("m_on_time").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    late = late.select(key, "_wstart", (has_on_time + F.row_number().over(w_late)).alias("fire_no"),
+                       F.col(order).alias("fired_after_seq"), "m")
+    windows_on_time = running.where((F.col("_rn") == 1) & F.col("m_on_time").isNotNull()) \
+        .select(key, "_wstart", F.col("m_on_time").alias("m"))
 
     # First reading (in order) whose ts - delay reaches each window end: a
     # suffix minimum over event-time slots.  The slot table has one row per
     # occupied window-sized slot, so its size follows the time span, not the rows.
     slot = (F.floor((F.col(ts) - F.lit(delay_s)) / F.lit(size_s)) * F.lit(size_s)).cast("bigint")
     reached = status_df.groupBy(slot.alias("_val")).agg(F.min(order).alias("_h"))
-    ends = on_time.select((F.col("_wstart") + F.lit(size_s)).alias("_val")).distinct() \
+    ends = windows_on_time.select((F.col("_wstart") + F.lit(size_s)).alias("_val")).distinct() \
         .withColumn("_h", F.lit(None).cast("bigint"))
     suffix = Window.orderBy(F.desc("_val")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     fire_at = (reached.unionByName(ends).select("_val", F.min("_h").over(suffix).alias("_s"))
                .groupBy("_val").agg(F.min("_s").alias("fired_after_seq")))
-    first = (on_time.join(fire_at, on_time["_wstart"] + F.lit(size_s) == fire_at["_val"], "left")
+    first = (windows_on_time.join(fire_at, windows_on_time["_wstart"] + F.lit(size_s) == fire_at["_val"], "left")
              .select(key, "_wstart", F.lit(1).alias("fire_no"), "fired_after_seq", "m"))
 
-    w_run = Window.partitionBy(key, "_wstart").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(key, "_wstart")
-    running = joined.select(
-        key, "_wstart", order, "status",
-        F.min(cand).over(w_run).alias("m"),
-        F.max(F.when((F.col("status") == ON_TIME) & v.isNotNull(), F.lit(1)).otherwise(F.lit(0)))
-        .over(w_all).alias("_has_on_time"))
-    late = running.where((F.col("status") == LATE_OK) & F.col("m").isNotNull())
-    w_late = Window.partitionBy(key, "_wstart").orderBy(order)
-    late = late.select(key, "_wstart", (F.col("_has_on_time") + F.row_number().over(w_late)).alias("fire_no"),
-                       F.col(order).alias("fired_after_seq"), "m")
-
     fired = first.unionByName(late)
     return fired.select(key, F.timestamp_seconds("_wstart").alias("window_start"),
                         F.col("fire_no").cast("int").alias("fire_no"),

@@ -77,8 +77,12 @@ def late_side_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_time_min_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Lowest reading per sensor per 15 s window, re-fired for accepted late readings."""
-    return lateness.min_with_lateness(_status(spark, folder))
+    """Lowest reading per sensor per 15 s window, re-fired for accepted late readings.
+
+    The classified readings feed two branches (window minimums and the
+    watermark's progress), so they are checkpointed once to the shared
+    checkpoint folder instead of being sorted twice."""
+    return lateness.min_with_lateness(_status(spark, folder).checkpoint(eager=True))
 
 
 def processing_time_timer(spark: SparkSession, folder: str, delay_ms: int = 1000) -> DataFrame:
