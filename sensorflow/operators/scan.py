@@ -55,6 +55,12 @@ class Chunking:
     def count(self) -> int:
         return len(self.splits) + 1
 
+    def part(self, keys: list[str]) -> list[str]:
+        """Partition columns for per-key work: the keys, plus the chunk when
+        there are several.  A constant chunk is left out so that Catalyst sees
+        one partitioning for the shuffle, the deduplication and the windows."""
+        return list(keys) if self.single else [*keys, CHUNK]
+
     @staticmethod
     def plan(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> "Chunking":
         """Choose splits from the data: one count and one approximate-quantile pass
@@ -91,14 +97,17 @@ def chunked(df: DataFrame, order_col: str, rows_per_chunk: int | None = None,
     return chunking.apply(df), chunking
 
 
-def cluster_distinct(df: DataFrame, keys: list[str], unique: list[str]) -> DataFrame:
-    """Hash-partition by ``keys + _chunk`` and drop rows repeating ``unique``.
+def cluster_distinct(df: DataFrame, keys: list[str], unique: list[str], chunking: Chunking) -> DataFrame:
+    """Hash-partition by the keys and chunk and drop rows repeating ``unique``.
 
     Copies of a row share its key and chunk, so deduplicating inside that
     partitioning costs no second shuffle, and the windows that follow reuse it.
+    With no keys and one chunk the rows are gathered on one task, which the
+    global scan needs anyway (one chunk means the table is small).
     """
-    part = [*keys, CHUNK]
-    return df.repartition(*part).dropDuplicates([*part, *unique])
+    part = chunking.part(keys)
+    clustered = df.repartition(*part) if part else df.repartition(1)
+    return clustered.dropDuplicates([*part, *unique])
 
 
 def _join_carry(local: DataFrame, carry: DataFrame, part: list[str], broadcast: bool) -> DataFrame:
@@ -115,7 +124,7 @@ def keyed_running_sums(df: DataFrame, keys: list[str], order: list[str | Column]
     An expression that is null on a row adds nothing; the result is 0 before any
     contribution.  ``order`` must make the order within a key total.
     """
-    part = [*keys, CHUNK]
+    part = chunking.part(keys)
     upper = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = df.select("*", *[F.coalesce(F.sum(e).over(w), F.lit(0)).alias(n) for n, e in sums.items()])
@@ -136,7 +145,7 @@ def keyed_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[
                    chunking: Chunking, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each column ``c``: its value on the previous row of
     the same key in ``order`` (null on the key's first row)."""
-    part = [*keys, CHUNK]
+    part = chunking.part(keys)
     w = Window.partitionBy(*part).orderBy(*order)
     local = df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols],
                       (F.row_number().over(w) == 1).alias("_first"))
@@ -158,7 +167,7 @@ def global_running_max(df: DataFrame, order: list[str], value: Column, out: str,
     """Add ``out``: the maximum of ``value`` over all rows before this one in
     ``order`` (or up to it when ``inclusive``), over the whole table."""
     upper = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    w = Window.partitionBy(*chunking.part([])).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = df.withColumn(out, F.max(value).over(w))
     if chunking.single:
         return local

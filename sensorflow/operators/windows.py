@@ -101,7 +101,8 @@ def row_frame(df: DataFrame, chunking: Chunking, key: str, order: list[str], pre
     """Per row, aggregates over the frame of the row and up to ``preceding``
     earlier rows of its key in ``order``; also adds ``row_no`` (1, 2, …)."""
     blocks = row_blocks(df, chunking, key, order, preceding, block_rows)
-    w = Window.partitionBy(key, "blk").orderBy("row_no").rowsBetween(-preceding, 0)
+    part = [key] if chunking.single else [key, "blk"]
+    w = Window.partitionBy(*part).orderBy("row_no").rowsBetween(-preceding, 0)
     framed = blocks.select("*", *[e.over(w).alias(n) for n, e in aggs.items()])
     return framed.where(~F.col("ghost")).drop("blk", "ghost")
 

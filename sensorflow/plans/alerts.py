@@ -79,7 +79,9 @@ def sensor_alerts_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.messages(spark, folder)
     chunking = Chunking.plan(raw, "published_at")
     order = ["published_at", "topic_partition", "log_offset"]
-    good = cluster_distinct(chunking.apply(good), ["id"], ["topic_partition", "log_offset"])
+    # Parsed once, then read by both alert branches.
+    good = cluster_distinct(chunking.apply(good), ["id"], ["topic_partition", "log_offset"],
+                            chunking).checkpoint()
     jumps = alerts.jump_alerts(
         good.withColumn("_o", F.struct(*order)), threshold=10.0, order="_o", chunking=chunking)
     jumps = jumps.select(F.lit("jump").alias("alert_type"), F.col("_o.topic_partition").alias("topic_partition"),

@@ -45,7 +45,7 @@ def _ordered(spark: SparkSession, folder: str, cols: list[str]):
     raw = tables.readings(spark, folder)
     chunking = Chunking.plan(raw, "seq")
     df = raw.select("seq", "id", "ts", *cols).where(F.col("id").isNotNull() & F.col("ts").isNotNull())
-    return cluster_distinct(chunking.apply(df), [], ["seq"]), chunking
+    return cluster_distinct(chunking.apply(df), [], ["seq"], chunking), chunking
 
 
 def watermark_bounded(spark: SparkSession, folder: str, delay_ms: int = 2000) -> DataFrame:
