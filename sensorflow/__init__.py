@@ -7,3 +7,17 @@ DataFrame has no row order of its own.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Functions and classes of this package that Spark sends to executors
+    (pandas UDFs, grouped maps, stateful processors) travel by value, so the
+    package need not be installed on the executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

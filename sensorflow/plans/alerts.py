@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import alerts
 from sensorflow.operators.scan import Chunking, cluster_distinct
 from sensorflow.plans.common import keyed_readings
+from sensorflow.session import cut_lineage
 from sensorflow.sources import tables
 
 # Reference SQL (DuckDB) for the jump alert over the readings table.
@@ -80,8 +81,8 @@ def sensor_alerts_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     chunking = Chunking.plan(raw, "published_at")
     order = ["published_at", "topic_partition", "log_offset"]
     # Parsed once, then read by both alert branches.
-    good = cluster_distinct(chunking.apply(good), ["id"], ["topic_partition", "log_offset"],
-                            chunking).checkpoint()
+    good = cut_lineage(cluster_distinct(chunking.apply(good), ["id"], ["topic_partition", "log_offset"],
+                                        chunking))
     jumps = alerts.jump_alerts(
         good.withColumn("_o", F.struct(*order)), threshold=10.0, order="_o", chunking=chunking)
     jumps = jumps.select(F.lit("jump").alias("alert_type"), F.col("_o.topic_partition").alias("topic_partition"),

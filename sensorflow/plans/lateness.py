@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import lateness, timers
 from sensorflow.operators.scan import Chunking, cluster_distinct
+from sensorflow.session import cut_lineage
 from sensorflow.sources import tables
 
 _VALID = "(SELECT DISTINCT * FROM sensor_readings WHERE id IS NOT NULL AND ts IS NOT NULL)"
@@ -82,7 +83,7 @@ def event_time_min_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     The classified readings feed two branches (window minimums and the
     watermark's progress), so they are checkpointed once to the shared
     checkpoint folder instead of being sorted twice."""
-    return lateness.min_with_lateness(_status(spark, folder).checkpoint(eager=True))
+    return lateness.min_with_lateness(cut_lineage(_status(spark, folder)))
 
 
 def processing_time_timer(spark: SparkSession, folder: str, delay_ms: int = 1000) -> DataFrame:

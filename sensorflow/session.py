@@ -36,7 +36,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime-settable parts of ``DEFAULT_CONF`` to an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.execution.arrow.pyspark.enabled"):
+                "spark.sql.execution.arrow.pyspark.enabled",
+                "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, DEFAULT_CONF[key])
     ship_package(spark)
     return spark
@@ -92,3 +93,26 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder when one is set, so
+    branches that read it twice do not recompute it; otherwise return it as is
+    (still correct, only recomputed)."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        spark.sparkContext.setCheckpointDir(folder.rstrip("/") + "/rdd")
+    return df.checkpoint(eager=True)
+
+
+ROCKSDB_PROVIDER = DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"]
+
+
+def require_rocksdb_state(spark: SparkSession) -> None:
+    """Stateful processors (``transformWithStateInPandas``) need the RocksDB
+    state store; select it for queries started from now on."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.functions import parsing
 from sensorflow.operators.text import tokenize
+from sensorflow.session import require_rocksdb_state
 from sensorflow.streaming import processors
 
 
@@ -55,6 +56,7 @@ def _null_flag(df: DataFrame, value: str = "temperature") -> DataFrame:
 
 def running_keyed_count(readings: DataFrame) -> DataFrame:
     """Per reading, the running count of its sensor: ``seq, id, n``."""
+    require_rocksdb_state(readings.sparkSession)
     r = readings.where(F.col("id").isNotNull()).select("seq", "id")
     return r.groupBy("id").transformWithStateInPandas(
         processors.RunningCount("id", ["seq"], "n"), "seq bigint, id string, n bigint", "append", "None"
@@ -63,6 +65,7 @@ def running_keyed_count(readings: DataFrame) -> DataFrame:
 
 def running_word_count(lines: DataFrame) -> DataFrame:
     """Per token, the running total of its word: ``line_id, position, word, running_count``."""
+    require_rocksdb_state(lines.sparkSession)
     tokens = tokenize(lines).select("line_id", F.col("position").cast("bigint").alias("position"), "word")
     out = tokens.groupBy("word").transformWithStateInPandas(
         processors.RunningCount("word", ["line_id", "position"], "running_count"),
@@ -77,6 +80,7 @@ def word_totals(lines: DataFrame) -> DataFrame:
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Jump alerts per sensor: ``seq, id, previous, current``."""
+    require_rocksdb_state(readings.sparkSession)
     r = readings.where(F.col("id").isNotNull() & F.col("temperature").isNotNull()) \
         .select("seq", "id", "temperature")
     return r.groupBy("id").transformWithStateInPandas(
@@ -86,6 +90,7 @@ def jump_alerts(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
 
 def retract_changelog(readings: DataFrame) -> DataFrame:
     """Retract changelog of per-sensor count and mean."""
+    require_rocksdb_state(readings.sparkSession)
     r = _null_flag(readings.where(F.col("id").isNotNull()).select("seq", "id", "temperature"))
     out = r.groupBy("id").transformWithStateInPandas(
         processors.RetractChangelog(),
@@ -96,6 +101,7 @@ def retract_changelog(readings: DataFrame) -> DataFrame:
 
 def sliding_count_mean(readings: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
     """Count-window means per sensor: ``seq, id, row_no, avg_temp``."""
+    require_rocksdb_state(readings.sparkSession)
     r = _null_flag(readings.where(F.col("id").isNotNull()).select("seq", "id", "temperature"))
     out = r.groupBy("id").transformWithStateInPandas(
         processors.SlidingCountMean(size, slide),
@@ -109,6 +115,7 @@ def rise_alerts(readings: DataFrame, interval_s: int = 10, clock: str = "arrival
 
     The watermark runs on ``clock`` over every row, so rows that are skipped
     (null id or temperature) still advance time and fire pending timers."""
+    require_rocksdb_state(readings.sparkSession)
     w = readings.withWatermark(clock, watermark_delay)
     r = w.where(F.col("id").isNotNull() & F.col("temperature").isNotNull()).select(
         "seq", "id", "temperature", F.unix_micros(F.col(clock)).alias("clock_us"), clock)
