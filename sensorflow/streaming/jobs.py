@@ -124,6 +124,22 @@ def rise_alerts(readings: DataFrame, interval_s: int = 10, clock: str = "arrival
     return out.select("id", F.timestamp_micros("fired_us").alias("fired_at"), "message")
 
 
+def over_rows(readings: DataFrame, preceding: int = 2, delay: str = "2 seconds") -> DataFrame:
+    """Per reading, count and mean over it and its sensor's ``preceding``
+    earlier readings in event-time order, emitted once the watermark on the
+    event time passes it: ``seq, id, rt, cnt, avg_temp``."""
+    require_rocksdb_state(readings.sparkSession)
+    r = readings.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", delay)
+    r = _null_flag(r.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+                   .select("seq", "id", "ts", "temperature", "rt"))
+    out = r.groupBy("id").transformWithStateInPandas(
+        processors.OverRows(preceding),
+        "seq bigint, id string, ts bigint, cnt bigint, avg_temp double, _nan_avg_temp boolean",
+        "append", "EventTime")
+    out = _restore_nan(out, ["seq", "id", "ts", "cnt", "avg_temp"])
+    return out.select("seq", "id", F.timestamp_seconds("ts").alias("rt"), "cnt", "avg_temp")
+
+
 def tumbling_counts(readings: DataFrame, time_col: str = "arrival", size: str = "15 seconds",
                     delay: str = "0 seconds") -> DataFrame:
     """Rows per sensor and tumbling window, each window emitted once when the

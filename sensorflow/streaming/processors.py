@@ -28,6 +28,14 @@ def _rows(rows: Iterator[pd.DataFrame], order: list[str], after: tuple | None) -
     return pdf.reset_index(drop=True)
 
 
+def _put(state, values: list) -> None:
+    """Replace a list state's contents; an empty list clears it."""
+    if values:
+        state.put(values)
+    else:
+        state.clear()
+
+
 def _mean(n: int, total: float, has_nan: bool) -> tuple[float | None, bool]:
     """(mean, is_nan): null while no value, NaN once a NaN was seen."""
     if n == 0:
@@ -159,8 +167,8 @@ class SlidingCountMean(StatefulProcessor):
         if len(pdf):
             self.state.update((row_no, int(pdf["seq"].iloc[-1])))
             keep = recent[-(self.size - 1):] if self.size > 1 else []
-            self.recent.put([(0.0 if v is None or math.isnan(v) else v, v is None,
-                              v is not None and math.isnan(v)) for v in keep])
+            _put(self.recent, [(0.0 if v is None or math.isnan(v) else v, v is None,
+                                v is not None and math.isnan(v)) for v in keep])
         if out:
             yield pd.DataFrame(out, columns=["seq", "id", "row_no", "avg_temp", "_nan_avg_temp"])
 
@@ -229,3 +237,63 @@ class RiseAlert(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class OverRows(StatefulProcessor):
+    """Count and mean over each row and the key's ``preceding`` earlier rows in
+    event-time order.  Rows wait in state until the watermark passes their
+    event time, then are handled in (ts, seq) order; a row at or before the
+    last handled one of its key is dropped."""
+
+    def __init__(self, preceding: int = 2):
+        self.preceding = preceding
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState(
+            "pending", "seq bigint, ts bigint, t double, is_null boolean, is_nan boolean")
+        self.recent = handle.getListState("recent", "t double, is_null boolean, is_nan boolean")
+        self.last = handle.getValueState("last", "ts bigint, seq bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        waiting = list(self.pending.get() or [])
+        for seq, ts, t, null in zip(pdf["seq"], pdf["ts"], pdf["temperature"], pdf["temperature_is_null"]):
+            nan = (not null) and math.isnan(t)
+            waiting.append((int(seq), int(ts), 0.0 if null or nan else float(t), bool(null), bool(nan)))
+            self.handle.registerTimer(int(ts) * 1000)
+        _put(self.pending, waiting)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        wm = timerValues.getCurrentWatermarkInMs()
+        waiting = sorted(set(self.pending.get() or []), key=lambda r: (r[1], r[0]))
+        due = [r for r in waiting if r[1] * 1000 <= wm]
+        if not due:
+            return
+        _put(self.pending, [r for r in waiting if r[1] * 1000 > wm])
+        last = self.last.get()
+        recent = [None if n else (float("nan") if x else t) for t, n, x in (self.recent.get() or [])]
+        out = []
+        for seq, ts, t, null, nan in due:
+            if last is not None and (ts, seq) <= (last[0], last[1]):
+                continue
+            recent = (recent + [None if null else (float("nan") if nan else t)])[-(self.preceding + 1):]
+            values = [v for v in recent if v is not None]
+            total = 0.0
+            for v in values:
+                total += v
+            is_nan = any(math.isnan(v) for v in values)
+            mean = None if not values or is_nan else total / len(values)
+            out.append((seq, key[0], ts, len(recent), mean, bool(values) and is_nan))
+            last = (ts, seq)
+        if last is not None:
+            self.last.update(last)
+        keep = recent[-self.preceding:] if self.preceding else []
+        _put(self.recent, [(0.0 if v is None or math.isnan(v) else v, v is None, v is not None and math.isnan(v))
+                           for v in keep])
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "id", "ts", "cnt", "avg_temp", "_nan_avg_temp"])
+
+    def close(self) -> None:
+        pass
