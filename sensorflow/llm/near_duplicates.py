@@ -8,7 +8,7 @@ union, and grouped by chains of links:
 2. MinHash samples of a class give band keys and an odd sketch: each sample flips one bit,
    so the bits in which two sketches differ tell how many samples differ.
 3. In each bucket of classes with a band key in common, all are compared with one of
-   them.  What that links gets a common label.
+   them.  What chains of these links connect gets a common label.
 4. Classes whose label isn't the most frequent one of their bucket are compared with all
    of the bucket that have other labels.  So each pair of a bucket is compared or has
    a chain of links already, and large groups of near copies never meet in all pairs.
@@ -30,13 +30,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.texts import Remembered, numbers, spaced_words, word_hashes
+from sensorflow.llm.texts import Remembered, numbers, word_hashes
 from sensorflow.session import cut_lineage
 
 BANDS, ROWS = 24, 4
-SKETCH_LONGS = 8
-#: A pair at the limit of 0.8 has an estimate below this about once in a million.
-LEAST_ESTIMATE = 0.58
+SAMPLE_LONGS, SET_LONGS = 8, 16
+#: Estimates of similar pairs fall short by more than this about once in a million.
+MARGIN = 0.22
 
 _RANDOM = np.random.default_rng(11)
 _SCALE, _SHIFT = (_RANDOM.integers(1, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1) for _ in range(2))
@@ -50,7 +50,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def word_pairs(known: Remembered, text: str | None) -> np.ndarray:
     """Sorted 64-bit numbers of the distinct pairs of neighbouring words, A-Z lower-cased."""
-    words = numbers(known, [w.lower() for w in spaced_words(text)])
+    words = numbers(known, text.encode().lower().split() if text else [])
     if len(words) > 1:
         words = words[:-1] * _FIRST + words[1:] * _SECOND
     return np.unique(_mixed(words))
@@ -74,18 +74,32 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return _mixed((spread.reshape(BANDS, ROWS) * _SCALE[:ROWS]).sum(axis=1)).view(np.int64)
 
 
-def odd_sketch(least: np.ndarray) -> np.ndarray:
-    """Bits that an odd number of samples fall on, as 64-bit numbers."""
-    bits = _mixed(least * _FIRST + np.arange(len(least), dtype=np.uint64)) % np.uint64(64 * SKETCH_LONGS)
-    odd = np.bincount(bits.astype(np.int64), minlength=64 * SKETCH_LONGS) % 2
+def parity_bits(values: np.ndarray, longs: int) -> np.ndarray:
+    """Bits that an odd number of the values fall on, as 64-bit numbers."""
+    odd = np.bincount((values % np.uint64(64 * longs)).astype(np.int64), minlength=64 * longs) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def estimate(left: Column, right: Column) -> Column:
-    """Similarity of the samples behind two odd sketches."""
-    bits = 64 * SKETCH_LONGS
-    differ = reduce(Column.__add__, [F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_LONGS)])
-    return 1 + bits / (4.0 * BANDS * ROWS) * F.log(F.greatest(1 - 2.0 * differ / bits, F.lit(1e-9)))
+def sketches(pairs: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The odd sketch of the samples, then that of the whole set."""
+    numbered = _mixed(least * _FIRST + np.arange(len(least), dtype=np.uint64))
+    return np.concatenate([parity_bits(numbered, SAMPLE_LONGS), parity_bits(pairs, SET_LONGS)])
+
+
+def may_be_linked(left: Column, right: Column, n_left: Column, n_right: Column, min_percent: int) -> Column:
+    """False only for pairs that sizes or sketches rule out.
+
+    Differing bits of the samples' sketches give an estimate of the similarity.  Those of
+    the sets' sketches are never more than the elements that only one set has.
+    """
+    differ = lambda longs: reduce(Column.__add__, [F.bit_count(left[i].bitwiseXOR(right[i])) for i in longs])
+    bits = 64 * SAMPLE_LONGS
+    odd = differ(range(SAMPLE_LONGS))
+    estimate = 1 + bits / (4.0 * BANDS * ROWS) * F.log(F.greatest(1 - 2.0 * odd / bits, F.lit(1e-9)))
+    apart = differ(range(SAMPLE_LONGS, SAMPLE_LONGS + SET_LONGS))
+    return ((100 * F.least(n_left, n_right) >= min_percent * F.greatest(n_left, n_right))
+            & ((100 + min_percent) * apart <= (100 - min_percent) * (n_left + n_right))
+            & (estimate >= min_percent / 100 - MARGIN))
 
 
 def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -96,16 +110,16 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
     def sign(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = word_hashes()
         for texts in parts:
-            n, nodes, keys, sketches = [], [], [], []
+            n, nodes, keys, bits = [], [], [], []
             for t in texts:
                 pairs = word_pairs(known, t.as_py())
                 least = samples(pairs)
                 n.append(len(pairs))
                 nodes.append(set_number(pairs))
                 keys.append(band_keys(least))
-                sketches.append(odd_sketch(least))
+                bits.append(sketches(pairs, least))
             lists = [pa.FixedSizeListArray.from_arrays(np.concatenate([np.zeros(0, np.int64), *x]), w).cast(pa.list_(pa.int64()))
-                     for x, w in ((keys, BANDS), (sketches, SKETCH_LONGS))]
+                     for x, w in ((keys, BANDS), (bits, SAMPLE_LONGS + SET_LONGS))]
             yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), *lists], names=["n", "node", "keys", "sketch"])
 
     return docs.select(F.col(key).alias("id"), sign(F.col(text)).alias("s")).select("id", "s.*")
@@ -113,17 +127,16 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame) -> DataFrame:
     """``node`` and its ``pairs`` for the rows of ``nodes`` (``node`` and the ``id`` of a document with this set)."""
-    @F.arrow_udf("node long, pairs array<long>")
-    def read(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_hashes()
-        for texts in parts:
-            sets = [word_pairs(known, t.as_py()) for t in texts]
-            yield pa.StructArray.from_arrays([pa.array(map(set_number, sets), pa.int64()),
-                                              pa.array([p.view(np.int64) for p in sets], pa.list_(pa.int64()))], names=["node", "pairs"])
+        for batch in batches:
+            sets = [(node, word_pairs(known, t.as_py())) for node, t in zip(batch.column(0).to_pylist(), batch.column(1))]
+            sets = [(node, pairs.view(np.int64)) for node, pairs in sets if node == set_number(pairs)]  # an id may be repeated
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in sets], pa.int64()), pa.array([p for _, p in sets], pa.list_(pa.int64()))],
+                                             names=["node", "pairs"])
 
     found = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(nodes, "id")
-    return (found.select("node", read("text").alias("s")).where("s.node = node").select("node", "s.pairs")
-            .dropDuplicates(["node"]))
+    return found.select("node", "text").mapInArrow(read, "node long, pairs array<long>").dropDuplicates(["node"])
 
 
 def linked(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -166,13 +179,12 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sets = cut_lineage(full_sets(docs, key, text, nodes.select("node", "id")))
 
     sketch = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    similar = ((100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b"))
-               & (estimate(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE))
+    similar = may_be_linked(F.col("sketch_a"), F.col("sketch_b"), F.col("n_a"), F.col("n_b"), min_percent)
     to_centre = shared.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     first = cut_lineage(linked(to_centre.join(sketch("a"), "a").join(sketch("b"), "b").where(similar).select("a", "b"), sets, min_percent))
     labels = (nodes.join(first.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")), "node", "left")
               .select("node", F.coalesce(F.least("root", "node"), "node").alias("root")))
-    labels = cut_lineage(labels)
+    labels = groups(cut_lineage(labels), first)
 
     # Centres were compared with their whole bucket; of the others, those that lack its most frequent label are compared too.
     others = shared.where("size > 2 and node != centre").select("bucket", "node").join(labels, "node")
@@ -182,7 +194,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     side = lambda rows, name: rows.select("bucket", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", "sketch")])
     across = (side(mixed.where("root != main"), "a").join(side(mixed, "b"), "bucket").where((F.col("root_a") != F.col("root_b")) & similar)
               .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
-    found = groups(labels, first.union(linked(across, sets, min_percent)))
+    found = groups(labels, linked(across, sets, min_percent))
 
     roots = classes.select("node", "id").join(found, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     least = roots.groupBy("root").agg(F.min("id").alias("component"))
