@@ -175,7 +175,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = classes.select("node", F.explode("keys").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size")).where("size > 1")
     shared = cut_lineage(members.join(buckets, "bucket"))
-    nodes = cut_lineage(classes.select("node", "id", "n", "sketch").join(shared.select("node").distinct(), "node"))
+    nodes = cut_lineage(classes.select("node", "id", "n", "keys", "sketch").join(shared.select("node").distinct(), "node"))
     sets = cut_lineage(full_sets(docs, key, text, nodes.select("node", "id")))
 
     sketch = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
@@ -190,9 +190,10 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     others = shared.where("size > 2 and node != centre").select("bucket", "node").join(labels, "node")
     main = (others.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
             .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("labels")).where("labels > 1"))
-    mixed = cut_lineage(others.join(main, "bucket").join(nodes.select("node", "n", "sketch"), "node"))
-    side = lambda rows, name: rows.select("bucket", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", "sketch")])
-    across = (side(mixed.where("root != main"), "a").join(side(mixed, "b"), "bucket").where((F.col("root_a") != F.col("root_b")) & similar)
+    mixed = cut_lineage(others.join(main, "bucket").join(nodes.select("node", "n", "keys", "sketch"), "node"))
+    side = lambda rows, name: rows.select("bucket", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", "keys", "sketch")])
+    once = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("bucket")  # not in each bucket that a pair shares
+    across = (side(mixed.where("root != main"), "a").join(side(mixed, "b"), "bucket").where((F.col("root_a") != F.col("root_b")) & similar & once)
               .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
     found = groups(labels, linked(across, sets, min_percent))
 
