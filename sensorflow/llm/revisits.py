@@ -43,7 +43,7 @@ def same_content(revisit: Column, response: Column) -> Column:
                       revisit["digest"] == response["digest"], F.lit(False))
 
 
-def resolve_revisits(captures: DataFrame, span: str = "1 day") -> DataFrame:
+def resolve_revisits(captures: DataFrame, span_seconds: int = 86_400) -> DataFrame:
     """One row per revisit: ``capture_id``, ``url_key``, ``time``, ``response_id``, ``state`` and ``headers``.
 
     ``captures`` has ``capture_id``, ``url``, ``time``, ``kind`` (``response`` or ``revisit``), ``status``,
@@ -53,7 +53,7 @@ def resolve_revisits(captures: DataFrame, span: str = "1 day") -> DataFrame:
     unless it is resolved.
     """
     own = F.struct("capture_id", lower_names(F.col("headers")).alias("headers"), "digest")
-    rows = captures.select(canonical_url(F.col("url")).alias("url_key"), "time", F.window("time", span)["start"].alias("span"),
+    rows = captures.select(canonical_url(F.col("url")).alias("url_key"), "time", F.floor(F.unix_seconds("time") / span_seconds).alias("span"),
                            F.col("capture_id").alias("id"), F.coalesce(F.col("kind") == "revisit", F.lit(False)).alias("revisit"),
                            F.coalesce((F.col("kind") == "response") & (F.col("status") == 200), F.lit(False)).alias("full"), own.alias("own"))
     timed = rows.where("url_key is not null and time is not null and (revisit or full)")

@@ -31,15 +31,19 @@ IDENTITY_TERMS = (
     "disabled", "deaf", "blind", "elderly", "immigrant", "immigrants", "refugees")
 
 
-def signs_of(word: bytes) -> tuple[str, ...]:
-    """The word with an end mark, and its beginnings of three to eight letters."""
+def signs_of(word: bytes, terms: tuple[str, ...]) -> tuple[str, ...]:
+    """The word with an end mark, and its beginnings of three to eight letters unless it
+    is an identity term."""
     letters = word.decode()
+    if letters in terms:
+        return (letters + "$",)
     return (letters + "$", *(letters[:n] for n in range(3, min(8, len(letters)) + 1)))
 
 
 class ToxicityModel(NamedTuple):
     weights: dict[str, float]
     bias: float
+    terms: tuple[str, ...]
 
     def score(self, text: Column) -> Column:
         """Probability that each whole text is toxic."""
@@ -47,7 +51,7 @@ class ToxicityModel(NamedTuple):
 
         @F.arrow_udf("double")
         def scores(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = Remembered(lambda word: tuple(sign for sign in signs_of(word) if sign in weights))
+            known = Remembered(lambda word: tuple(sign for sign in signs_of(word, self.terms) if sign in weights))
             for texts in parts:
                 found = (set().union(*map(known.__getitem__, set(folded_words(t.as_py())))) for t in texts)
                 total = np.array([self.bias + sum(weights[sign] for sign in sorted(f)) for f in found], float)
@@ -56,10 +60,10 @@ class ToxicityModel(NamedTuple):
         return scores(text)
 
 
-def swap_terms(row: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """The row with each of its identity terms replaced by the next one of the list."""
-    swapped = row.copy()
-    swapped[terms] = np.roll(row[terms], 1)
+def swap_terms(rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The mean of each row's copies in which its identity terms are swapped for every term."""
+    swapped = rows.copy()
+    swapped[:, terms] = rows[:, terms].mean(axis=1, keepdims=True)
     return swapped
 
 
@@ -76,7 +80,7 @@ def train(rows: np.ndarray, toxic: np.ndarray, terms: np.ndarray, fairness: floa
     if not len(toxic) or toxic.min() == toxic.max():
         return weights, bias
     named = rows[rows[:, terms].any(axis=1)]
-    change = named - np.array([swap_terms(r, terms) for r in named]).reshape(named.shape)
+    change = named - swap_terms(named, terms)
     bend = change.T @ change * (2 * fairness / len(rows))
     steepest = lambda m: float(np.linalg.eigvalsh(m)[-1])
     pace = np.float32(1 / (0.25 * steepest(rows.T @ rows / len(rows)) + 0.25 + steepest(bend)))
@@ -109,7 +113,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     def counted(among: DataFrame, wanted: frozenset | None = None) -> DataFrame:
         """In how many texts each sign occurs; only ``wanted`` ones, if given."""
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Remembered(lambda word: tuple(s for s in signs_of(word) if wanted is None or s in wanted))
+            known = Remembered(lambda word: tuple(s for s in signs_of(word, terms) if wanted is None or s in wanted))
             seen = Counter()
             for batch in batches:
                 for own in batch.column(0).to_pylist():
@@ -130,7 +134,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         columns = {s: i for i, s in enumerate(dict.fromkeys([*(f"{t}$" for t in terms), *signs]))}
 
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Remembered(lambda word: tuple(columns[s] for s in signs_of(word) if s in columns))
+            known = Remembered(lambda word: tuple(columns[s] for s in signs_of(word, terms) if s in columns))
             for batch in batches:
                 found = [sorted(set().union(*map(known.__getitem__, set(folded_words(t))))) for t in batch.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1)], names=["places", "toxic"])
@@ -142,7 +146,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     for row, own in enumerate(found["places"]):
         table[row, own] = 1
     weights, bias = train(table, found["toxic"].to_numpy(np.float32), np.arange(len(terms)), fairness)
-    return ToxicityModel({w: float(weights[i]) for w, i in columns.items()}, bias)
+    return ToxicityModel({w: float(weights[i]) for w, i in columns.items()}, bias, terms)
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
