@@ -37,9 +37,7 @@ def retract_changelog(df: DataFrame, chunking: Chunking, key: str = "id", order:
     """
     v = F.col(value)
     sums = {"_cnt": F.lit(1), "_nn": F.when(v.isNotNull(), F.lit(1)), "_sum": v}
-    incl = keyed_running_sums(df, [key], [order], sums, chunking, inclusive=True)
-    excl_names = {f"{k}_old": e for k, e in sums.items()}
-    both = keyed_running_sums(incl, [key], [order], excl_names, chunking, inclusive=False)
+    both = keyed_running_sums(df, [key], [order], sums, chunking, before="_old")
     new = F.struct(F.lit(1).alias("change_no"), F.lit(True).alias("is_add"),
                    F.col("_cnt").cast("bigint").alias("cnt"),
                    _mean(F.col("_sum"), F.col("_nn")).alias("avgTemp"))

@@ -5,16 +5,15 @@ naturally a window function partitioned by the key, which puts every row of a
 key on one task.  When one sensor or word holds a third of all rows, that task
 holds a third of the data.
 
-These helpers split the order column into ranges ("chunks") that hold about the
-same number of rows, using approximate quantiles of the order column.  Each
-result is computed locally per ``(key, chunk)`` with a window function, and the
-contribution of earlier chunks of the same key is carried in from a summary
-table with one row per ``(key, chunk)``.  A hot key is therefore spread over
-all chunks, and only the small summary is scanned per key.
+These helpers cut the order column into ranges of one width, as many as the
+table needs for ranges of a given number of rows.  Each result is computed
+locally per ``(key, range)`` with a window function, and the contribution of
+earlier ranges of the same key is carried in from a summary table with one row
+per ``(key, range)``.  A hot key is therefore spread over all ranges, and only the
+small summary is scanned per key.  The plan is the same for every table size.
 
-Global prefixes (no key, e.g. the watermark over all sensors) work the same way:
-the summary has one row per chunk, and the number of chunks is capped, so it is
-broadcast under a proven size bound.
+Global prefixes (no key, e.g. the watermark over all sensors) work the same way,
+with one summary row per range.
 
 Keys passed to these helpers must be non-null: rows with null keys are
 filtered by every operator before it scans.
@@ -22,8 +21,7 @@ filtered by every operator before it scans.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,63 +29,38 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 CHUNK_ROWS_CONF = "sensorflow.scan.chunkRows"
 DEFAULT_CHUNK_ROWS = 2_000_000
-MAX_CHUNKS = 8192
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Range split of one order column into chunks of about equal row counts.
+    """Ranges of ``width`` of one order column, counted from ``start``.
 
-    ``splits`` are the inner boundaries; chunk ``i`` holds order values in
-    ``[splits[i-1], splits[i])``.  The chunk is a non-decreasing function of the
-    order value, so every row of an earlier chunk precedes every row of a later
-    one.  With no splits there is one chunk and the helpers skip the carry step.
+    The range is a non-decreasing function of the order value, so every row of
+    an earlier range precedes every row of a later one.
     """
 
     order_col: str
-    splits: tuple[float, ...] = field(default_factory=tuple)
-
-    @property
-    def single(self) -> bool:
-        return not self.splits
-
-    @property
-    def count(self) -> int:
-        return len(self.splits) + 1
+    start: float = 0.0
+    width: float = 1.0
 
     def part(self, keys: list[str]) -> list[str]:
-        """Partition columns for per-key work: the keys, plus the chunk when
-        there are several.  A constant chunk is left out so that Catalyst sees
-        one partitioning for the shuffle, the deduplication and the windows."""
-        return list(keys) if self.single else [*keys, CHUNK]
+        """Partition columns for per-key work: the keys and the range."""
+        return [*keys, CHUNK]
 
     @staticmethod
     def plan(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> "Chunking":
-        """Choose splits from the data: one count and one approximate-quantile pass
-        over the single order column (Parquet reads only that column)."""
-        spark = df.sparkSession
-        rows = rows_per_chunk or int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
-        x = df.select(F.col(order_col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-        n = x.count()
-        k = min(MAX_CHUNKS, -(-n // max(rows, 1)))
-        if k <= 1:
+        """Choose the width in one pass over the order column (Parquet reads only that)."""
+        rows = rows_per_chunk or int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
+        x = F.nanvl(F.col(order_col).cast("double"), F.lit(None).cast("double"))
+        n, low, high = df.agg(F.count(x), F.min(x), F.max(x)).first()
+        if not n:
             return Chunking(order_col)
-        probs = [i / k for i in range(1, k)]
-        qs = x.approxQuantile("_x", probs, 0.25 / k)
-        splits = sorted({q for q in qs if q is not None and not math.isnan(q)})
-        return Chunking(order_col, tuple(splits))
+        ranges = -(-n // max(rows, 1))
+        return Chunking(order_col, low, max((high - low) / ranges, 1e-6) * (1 + 1e-9))
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """Add the integer column ``_chunk``."""
-        if self.single:
-            return df.withColumn(CHUNK, F.lit(0))
-        from pyspark.ml.feature import Bucketizer
-
-        bucketizer = Bucketizer(
-            splits=[-math.inf, *self.splits, math.inf],
-            inputCol="_chunk_x", outputCol="_chunk_b", handleInvalid="keep")
-        out = bucketizer.transform(df.withColumn("_chunk_x", F.col(self.order_col).cast("double")))
-        return out.withColumn(CHUNK, F.col("_chunk_b").cast("int")).drop("_chunk_x", "_chunk_b")
+        """Add the column ``_chunk``."""
+        return df.withColumn(CHUNK, F.floor((F.col(self.order_col).cast("double") - self.start) / self.width))
 
 
 def chunked(df: DataFrame, order_col: str, rows_per_chunk: int | None = None,
@@ -102,42 +75,33 @@ def cluster_distinct(df: DataFrame, keys: list[str], unique: list[str], chunking
 
     Copies of a row share its key and chunk, so deduplicating inside that
     partitioning costs no second shuffle, and the windows that follow reuse it.
-    With no keys and one chunk the rows are gathered on one task, which the
-    global scan needs anyway (one chunk means the table is small).
     """
     part = chunking.part(keys)
-    clustered = df.repartition(*part) if part else df.repartition(1)
-    return clustered.dropDuplicates([*part, *unique])
-
-
-def _join_carry(local: DataFrame, carry: DataFrame, part: list[str], broadcast: bool) -> DataFrame:
-    right = F.broadcast(carry) if broadcast else carry
-    return local.join(right, on=part, how="left")
+    return df.repartition(*part).dropDuplicates([*part, *unique])
 
 
 def keyed_running_sums(df: DataFrame, keys: list[str], order: list[str | Column],
-                       sums: dict[str, Column], chunking: Chunking,
-                       inclusive: bool = True) -> DataFrame:
+                       sums: dict[str, Column], chunking: Chunking, before: str | None = None) -> DataFrame:
     """Add one column per ``sums`` entry: the sum of the expression over the rows
-    of the same key up to this row (``inclusive``) or before it.
+    of the same key up to this row.  With ``before``, also add the sums over the
+    earlier rows only, under names with this ending.
 
     An expression that is null on a row adds nothing; the result is 0 before any
     contribution.  ``order`` must make the order within a key total.
     """
     part = chunking.part(keys)
-    upper = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    local = df.select("*", *[F.coalesce(F.sum(e).over(w), F.lit(0)).alias(n) for n, e in sums.items()])
-    if chunking.single:
-        return local
+    frames = {"": Window.currentRow} | ({before: -1} if before else {})
+    w = Window.partitionBy(*part).orderBy(*order)
+    local = df.select("*", *[F.coalesce(F.sum(e).over(w.rowsBetween(Window.unboundedPreceding, upper)), F.lit(0)).alias(n + end)
+                             for end, upper in frames.items() for n, e in sums.items()])
     summary = df.groupBy(*part).agg(*[F.sum(e).alias(f"_tot_{n}") for n, e in sums.items()])
     wc = Window.partitionBy(*keys).orderBy(CHUNK) if keys else Window.orderBy(CHUNK)
     wc = wc.rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*part, *[F.coalesce(F.sum(f"_tot_{n}").over(wc), F.lit(0)).alias(f"_carry_{n}")
-                                    for n in sums])
-    joined = _join_carry(local, carry, part, broadcast=not keys)
-    for n in sums:
-        joined = joined.withColumn(n, F.col(n) + F.coalesce(F.col(f"_carry_{n}"), F.lit(0)))
+    carry = summary.select(*part, *[F.coalesce(F.sum(f"_tot_{n}").over(wc), F.lit(0)).alias(f"_carry_{n}") for n in sums])
+    joined = local.join(carry, part, "left")
+    for end in frames:
+        for n in sums:
+            joined = joined.withColumn(n + end, F.col(n + end) + F.coalesce(F.col(f"_carry_{n}"), F.lit(0)))
     return joined.drop(*[f"_carry_{n}" for n in sums])
 
 
@@ -149,13 +113,11 @@ def keyed_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[
     w = Window.partitionBy(*part).orderBy(*order)
     local = df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols],
                       (F.row_number().over(w) == 1).alias("_first"))
-    if chunking.single:
-        return local.drop("_first")
     summary = df.groupBy(*part).agg(
         F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.struct(*order)).alias("_last"))
     wc = Window.partitionBy(*keys).orderBy(CHUNK) if keys else Window.orderBy(CHUNK)
     carry = summary.select(*part, F.lag("_last").over(wc).alias("_carry"))
-    joined = _join_carry(local, carry, part, broadcast=not keys)
+    joined = local.join(carry, part, "left")
     for c in cols:
         joined = joined.withColumn(
             prefix + c, F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)))
@@ -169,11 +131,9 @@ def global_running_max(df: DataFrame, order: list[str], value: Column, out: str,
     upper = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*chunking.part([])).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     local = df.withColumn(out, F.max(value).over(w))
-    if chunking.single:
-        return local
     summary = df.groupBy(CHUNK).agg(F.max(value).alias("_m"))
     carry = summary.select(
         CHUNK, F.max("_m").over(Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"))
-    joined = _join_carry(local, carry, [CHUNK], broadcast=True)
+    joined = local.join(carry, [CHUNK], "left")
     return joined.withColumn(out, F.greatest(F.col(out), F.col("_carry"))).drop("_carry")

@@ -78,22 +78,17 @@ def row_blocks(df: DataFrame, chunking: Chunking, key: str, order: list[str], pr
                block_rows: int | None = None) -> DataFrame:
     """Number each key's rows in ``order`` (``row_no`` 1, 2, …) and assign blocks.
 
-    Adds ``row_no``, ``blk`` and ``ghost``.  A window partitioned by
-    ``(key, blk)`` and ordered by ``row_no`` sees, for every non-ghost row, the
-    ``preceding`` rows before it: with one chunk ``blk`` is the chunk; with
-    several, blocks hold ``block_rows`` consecutive numbers and the last
-    ``preceding`` rows of each block are repeated in the next one as ghosts."""
+    Adds ``row_no``, ``blk`` and ``ghost``.  Blocks hold ``block_rows`` consecutive
+    numbers.  The last ``preceding`` rows of each block are repeated in the next one
+    as ghosts, so that a window partitioned by ``(key, blk)`` and ordered by
+    ``row_no`` sees, for every other row, the ``preceding`` rows before it."""
+    size = max(block_rows or BLOCK_ROWS, preceding)
     numbered = keyed_running_sums(df, [key], order, {"row_no": F.lit(1)}, chunking)
     numbered = numbered.withColumn("row_no", F.col("row_no").cast("bigint"))
-    if chunking.single:
-        return numbered.withColumn("blk", F.col(CHUNK).cast("bigint")).withColumn("ghost", F.lit(False))
-    size = block_rows or BLOCK_ROWS
-    base = (numbered.withColumn("blk", F.floor((F.col("row_no") - 1) / F.lit(size)).cast("bigint"))
-            .withColumn("ghost", F.lit(False)))
-    pos_in_block = (F.col("row_no") - 1) - F.col("blk") * F.lit(size)
-    ghosts = (base.where(pos_in_block >= F.lit(size - preceding))
-              .withColumn("blk", F.col("blk") + 1).withColumn("ghost", F.lit(True)))
-    return base.unionByName(ghosts)
+    own = F.floor((F.col("row_no") - 1) / F.lit(size)).cast("bigint")
+    repeated = (F.col("row_no") - 1) % size >= size - preceding
+    blocks = F.when(repeated, F.array(own, own + 1)).otherwise(F.array(own))
+    return numbered.select("*", F.posexplode(blocks).alias("_copy", "blk")).withColumn("ghost", F.col("_copy") == 1).drop("_copy")
 
 
 def row_frame(df: DataFrame, chunking: Chunking, key: str, order: list[str], preceding: int,
@@ -101,8 +96,7 @@ def row_frame(df: DataFrame, chunking: Chunking, key: str, order: list[str], pre
     """Per row, aggregates over the frame of the row and up to ``preceding``
     earlier rows of its key in ``order``; also adds ``row_no`` (1, 2, …)."""
     blocks = row_blocks(df, chunking, key, order, preceding, block_rows)
-    part = [key] if chunking.single else [key, "blk"]
-    w = Window.partitionBy(*part).orderBy("row_no").rowsBetween(-preceding, 0)
+    w = Window.partitionBy(key, "blk").orderBy("row_no").rowsBetween(-preceding, 0)
     framed = blocks.select("*", *[e.over(w).alias(n) for n, e in aggs.items()])
     return framed.where(~F.col("ghost")).drop("blk", "ghost")
 

@@ -9,14 +9,17 @@ from sensorflow.operators.scan import Chunking, cluster_distinct
 from sensorflow.sources import tables
 
 
-def distinct_readings(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
+def distinct_readings(spark: SparkSession, folder: str, cols: list[str], sensor: str | None = None) -> DataFrame:
     """One row per reading (rows sharing a seq are copies), projected to ``cols``.
+    With ``sensor`` only its readings are scanned; copies agree in their id.
 
-    The deduplication shuffles on ``seq``, which is close to unique, so no key's
-    skew reaches a task; grouped aggregates that follow combine map-side.
+    Copies agree in every column, so whole rows are compared: the shuffle then has no
+    skew and needs no sort; grouped aggregates that follow combine map-side.
     """
     raw = tables.readings(spark, folder)
-    return raw.select(*dict.fromkeys(["seq", *cols])).dropDuplicates(["seq"])
+    if sensor is not None:
+        raw = raw.where(F.col("id") == sensor)
+    return raw.select(*dict.fromkeys(["seq", *cols])).distinct()
 
 
 def keyed_readings(spark: SparkSession, folder: str, cols: list[str],

@@ -73,13 +73,12 @@ def format_readings_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_select_where(spark: SparkSession, folder: str, sensor: str = "sensor_6") -> DataFrame:
     """id and temperature of one sensor's readings (DataFrame API)."""
-    r = distinct_readings(spark, folder, ["id", "temperature"])
-    return r.select("id", "temperature").where(F.col("id") == F.lit(sensor))
+    return distinct_readings(spark, folder, ["id", "temperature"], sensor).select("id", "temperature")
 
 
 def sql_select_where(spark: SparkSession, folder: str, sensor: str = "sensor_1") -> DataFrame:
     """The same projection and filter as SQL over the view ``sensor``."""
-    distinct_readings(spark, folder, ["id", "temperature"]).createOrReplaceTempView("sensor")
+    distinct_readings(spark, folder, ["id", "temperature"], sensor).createOrReplaceTempView("sensor")
     return spark.sql("SELECT id, temperature FROM sensor WHERE id = :sensor", args={"sensor": sensor})
 
 
@@ -180,3 +179,25 @@ def rich_map_task_index(spark: SparkSession, folder: str, n: int = 4) -> DataFra
         return pd.DataFrame({"seq": batch["seq"], "id": batch["id"], "task": task})
 
     return user.rich_map(r, tag, "seq bigint, id string, task int")
+
+
+RECONCILE_SENSOR_TEMP_SQL = """
+WITH latest AS (SELECT id, arg_max(temperature, seq) AS latest FROM sensor_readings
+                WHERE id IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature) GROUP BY id),
+rows AS (SELECT coalesce(l.id, t.id) AS id, l.latest, t.id IS NOT NULL AS stored,
+                t.id IS NOT NULL AND (l.latest IS NULL OR t.temp IS NULL OR t.temp != l.latest) AS wrong
+         FROM latest l FULL JOIN sensor_temp t ON l.id = t.id)
+SELECT id, any_value(latest) AS latest, count(*) FILTER (stored) AS stored_rows, count(*) FILTER (wrong) AS wrong_rows
+FROM rows GROUP BY id HAVING NOT (count(*) FILTER (stored) = 1 AND count(*) FILTER (wrong) = 0)
+"""
+
+
+def reconcile_sensor_temp(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors whose stored temperature is missing, outdated, repeated or without readings."""
+    usable = tables.readings(spark, folder).where("id is not null and temperature is not null and not isnan(temperature)")
+    latest = usable.groupBy("id").agg(F.max_by("temperature", "seq").alias("latest"))
+    stored = tables.sensor_temp(spark, folder).select("id", "temp", F.lit(1).alias("stored"))
+    wrong = F.col("stored").isNotNull() & ~F.col("temp").eqNullSafe(F.col("latest")) | (F.col("stored").isNotNull() & F.col("latest").isNull())
+    found = latest.join(stored, "id", "full").groupBy("id").agg(
+        F.max("latest").alias("latest"), F.count("stored").alias("stored_rows"), F.count_if(wrong).alias("wrong_rows"))
+    return found.where("not (stored_rows = 1 and wrong_rows = 0)")

@@ -48,5 +48,7 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType | str, fmt
 
 
 def read_text_landing(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the lines of text files landing in ``folder`` (column ``value``)."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    """Stream the lines of text files landing in ``folder`` (column ``value``), without
+    their LF or CRLF ending."""
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("lineSep", "\n").text(folder)
+    return lines.select(F.regexp_replace("value", "\r\\z", "").alias("value"))

@@ -141,9 +141,10 @@ def over_rows(readings: DataFrame, preceding: int = 2, delay: str = "2 seconds")
 
 
 def tumbling_counts(readings: DataFrame, time_col: str = "arrival", size: str = "15 seconds",
-                    delay: str = "0 seconds") -> DataFrame:
+                    delay: str = "1 millisecond") -> DataFrame:
     """Rows per sensor and tumbling window, each window emitted once when the
-    watermark on ``time_col`` passes its end (append mode).  Redelivered rows
+    watermark on ``time_col`` passes its end (append mode).  ``delay`` keeps rows at
+    the very time of the watermark.  Redelivered rows
     (same ``seq``) count once; the watermark bounds the deduplication state."""
     r = readings.withWatermark(time_col, delay).dropDuplicates(["seq", time_col])
     r = r.where(F.col("id").isNotNull())
@@ -152,7 +153,7 @@ def tumbling_counts(readings: DataFrame, time_col: str = "arrival", size: str =
 
 
 def session_counts(readings: DataFrame, time_col: str = "arrival", gap: str = "60 seconds",
-                   delay: str = "0 seconds") -> DataFrame:
+                   delay: str = "1 millisecond") -> DataFrame:
     """Per-sensor sessions of ``time_col``, each emitted once when it closes."""
     r = readings.withWatermark(time_col, delay).dropDuplicates(["seq", time_col])
     r = r.where(F.col("id").isNotNull())
@@ -175,8 +176,10 @@ def tumble_count_mean(readings: DataFrame, size: str = "10 seconds", delay: str
 
 
 def select_where(readings: DataFrame, sensor: str = "sensor_1") -> DataFrame:
-    """id and temperature of one sensor's readings, appended as they arrive."""
-    return readings.select("id", "temperature").where(F.col("id") == F.lit(sensor))
+    """id and temperature of one sensor's readings, appended as they arrive.  A reading
+    delivered again is dropped: by its ``seq``, or as late once that is forgotten."""
+    own = readings.where(F.col("id") == F.lit(sensor)).withWatermark("arrival", "1 millisecond")
+    return own.dropDuplicates(["seq", "arrival"]).select("id", "temperature")
 
 
 def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
