@@ -161,20 +161,6 @@ def session_counts(readings: DataFrame, time_col: str = "arrival", gap: str = "6
     return g.select("id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "cnt")
 
 
-def tumble_count_mean(readings: DataFrame, size: str = "10 seconds", delay: str = "2 seconds") -> DataFrame:
-    """Count, mean and window end per sensor per event-time window behind a
-    bounded-disorder watermark; readings behind the watermark are dropped.
-
-    Spark advances the watermark between micro-batches, so a reading is
-    compared with the highest event time of earlier micro-batches."""
-    r = readings.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", delay)
-    r = r.dropDuplicates(["seq", "rt"])
-    r = r.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
-    g = r.groupBy("id", F.window("rt", size).alias("w")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp"))
-    return g.select("id", "cnt", "avg_temp", F.col("w.end").alias("window_end"))
-
-
 def select_where(readings: DataFrame, sensor: str = "sensor_1") -> DataFrame:
     """id and temperature of one sensor's readings, appended as they arrive.  A reading
     delivered again is dropped: by its ``seq``, or as late once that is forgotten."""
