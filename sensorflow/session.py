@@ -12,6 +12,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Long texts must not fill the memory of Python workers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
@@ -37,6 +39,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
                 "spark.sql.adaptive.skewJoin.enabled",
                 "spark.sql.execution.arrow.pyspark.enabled",
+                "spark.sql.execution.arrow.maxBytesPerBatch",
                 "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, DEFAULT_CONF[key])
     ship_package(spark)
