@@ -168,7 +168,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", i
                             "items": sorted({*before["items"], *(n for n in names if n is not None)})})
             return pa.array(out, pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))]))
 
-        return search
+        return search.asNondeterministic()  # so that filters on its result don't search again
 
     for nth, block in enumerate(benchmark_blocks(items, item, item_text, block_words)):
         rows = cut_lineage(rows) if nth else rows

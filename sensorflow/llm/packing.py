@@ -94,7 +94,7 @@ def word_encoder(vocabulary: str) -> Remembered:
     longest, as they take the most time."""
     tokenizer = Tokenizer.from_str(vocabulary)
     encode = lambda word: np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-    letters = Remembered(encode, 1_000_000)
+    letters = Remembered(encode, 400_000)
 
     def by_parts(word: bytes) -> bytes:
         core = word.rstrip(_MARKS).lower()
@@ -102,12 +102,12 @@ def word_encoder(vocabulary: str) -> Remembered:
             return encode(word)
         return letters[core] + (whole[word[len(core):]] if len(core) < len(word) else b"")
 
-    whole = Remembered(by_parts, 300_000)
+    whole = Remembered(by_parts, 150_000)
     return whole
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = 2048,
-                   end_id: int = 1, round_bytes: int = 64_000_000) -> DataFrame:
+                   end_id: int = 1, round_bytes: int = 32_000_000) -> DataFrame:
     """Every token of every document in one piece: ``key``, ``start`` in the document,
     ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence.

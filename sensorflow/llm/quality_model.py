@@ -33,9 +33,8 @@ _WORD = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 
 def slots(known: Remembered, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The words' slots of all texts in one row, and each text's number of words."""
-    words = [_WORD.findall(t) if t else [] for t in texts]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    return np.concatenate([np.zeros(0, np.int64), *(numbers(known, w, np.int64) for w in words)]), sizes
+    each = [numbers(known, _WORD.findall(t or ""), np.int64) for t in texts]
+    return np.concatenate([np.zeros(0, np.int64), *each]), np.fromiter(map(len, each), np.int64, len(each))
 
 
 def word_slots() -> Remembered:
@@ -53,8 +52,9 @@ def learn_word_vectors(texts: DataFrame, text: str = "text") -> np.ndarray:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (places, signs) = word_slots(), index_vectors()
         total = np.zeros(SLOTS * WIDTH)
-        for batch in batches:
-            each, sizes = slots(known, batch.column(0).to_pylist())
+        parts = (batch.column(0)[at:at + 1000] for batch in batches for at in range(0, batch.num_rows, 1000))
+        for part in parts:  # the arrays below are many times as large as the texts
+            each, sizes = slots(known, part.to_pylist())
             joined = np.ones(max(len(each) - 1, 0), bool)
             ends = np.cumsum(sizes)[:-1]
             joined[ends[(ends > 0) & (ends < len(each))] - 1] = False

@@ -24,7 +24,7 @@ class Remembered(dict):
     """Results of ``make`` by word, forgotten once there are ``limit`` of them,
     so that a task's memory stays bounded whatever the vocabulary."""
 
-    def __init__(self, make, limit: int = 400_000):
+    def __init__(self, make, limit: int = 100_000):
         super().__init__()
         self.make, self.limit = make, limit
 
