@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.decontamination import cut_hits, find_benchmark_text, is_contaminated
+from sensorflow.llm.decontamination import find_benchmark_text
 from sensorflow.llm.near_duplicates import group_near_duplicates
 from sensorflow.llm.packing import pack_documents
 from sensorflow.llm.quality_model import held_out, learn_quality
@@ -27,7 +27,7 @@ def follow_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Without the documents that break the limits or are odd."""
     counted = cut_lineage(docs.select("doc_id", text_counts(F.col("text")).alias("counts")))
     rules = learn_rules(counted, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.withColumn("counts", text_counts(F.col("text"))).where(rules.keeps(F.col("counts"))).select(*COLUMNS)
+    return docs.where(rules.keeps(F.col("text"))).select(*COLUMNS)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,11 +46,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Contaminated documents lose their benchmark passages; one without other text goes."""
     found = find_benchmark_text(docs.select(*COLUMNS), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    hits = F.when(is_contaminated(F.col("benchmark")), F.col("benchmark.hits"))
-    whole = F.coalesce(F.size(hits) < F.col("benchmark.n_words"), F.lit(True))
-    text = cut_hits(F.col("text"), hits)
-    return (found.where(whole).withColumn("text", text)
-            .withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))).select(*COLUMNS))
+    rest = F.col("benchmark.rest")
+    other_text = rest.isNull() | (F.size("benchmark.hits") < F.col("benchmark.n_words"))
+    return (found.where(other_text).withColumn("n_chars", F.coalesce(F.length(rest).cast("long"), F.col("n_chars")))
+            .withColumn("text", F.coalesce(rest, F.col("text"))).select(*COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

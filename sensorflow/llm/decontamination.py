@@ -144,15 +144,18 @@ def benchmark_blocks(items: DataFrame, item: str, text: str, block_words: int) -
 
 
 def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-                        window: int = 13, block_words: int = 200_000, found: str = "benchmark") -> DataFrame:
-    """``docs`` with a struct ``found``: ``n_words``, ``hits`` (places of hit words, from 0) and
-    ``items`` (ids of the items whose windows occur, as sorted text).
+                        window: int = 13, min_percent: int = 5, block_words: int = 200_000, found: str = "benchmark") -> DataFrame:
+    """``docs`` with a struct ``found``: ``n_words``, ``hits`` (places of hit words, from 0),
+    ``items`` (ids of the items whose windows occur, as sorted text) and ``rest``.
+
+    A document is contaminated if hits make up ``min_percent`` of its words.  ``rest`` then is
+    its text without the hit words and what stands between these; it is null for others.
 
     A benchmark of more than ``block_words`` words is searched block by block, and what
     was found so far is written to the checkpoint folder in between.  A column named like
     ``found`` is replaced.
     """
-    kind = "n_words long, hits array<int>, items array<string>"
+    kind = "n_words long, hits array<int>, items array<string>, rest string"
     own = [c for c in docs.columns if c != found]
     rows = docs.select(*own, F.lit(None).cast(f"struct<{kind}>").alias(found))
 
@@ -164,9 +167,13 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", i
                 words = folded_words(body.as_py())
                 hit, names = automaton.value.find(words)
                 before = before.as_py() or {"hits": [], "items": []}
-                out.append({"n_words": len(words), "hits": sorted({*np.flatnonzero(hit).tolist(), *before["hits"]}),
-                            "items": sorted({*before["items"], *(n for n in names if n is not None)})})
-            return pa.array(out, pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))]))
+                hits = sorted({*np.flatnonzero(hit).tolist(), *before["hits"]})
+                contaminated = hits and 100 * len(hits) >= min_percent * len(words)
+                out.append({"n_words": len(words), "hits": hits,
+                            "items": sorted({*before["items"], *(n for n in names if n is not None)}),
+                            "rest": without(body.as_py(), hits) if contaminated else None})
+            return pa.array(out, pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.int32())),
+                                            ("items", pa.list_(pa.string())), ("rest", pa.string())]))
 
         return search.asNondeterministic()  # so that filters on its result don't search again
 
@@ -178,22 +185,6 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", i
     return rows
 
 
-def is_contaminated(found: Column, min_percent: int = 5) -> Column:
-    """True where hits make up so much of the document's words."""
-    n_hit = F.size(found["hits"])
-    return (n_hit > 0) & (100 * n_hit >= min_percent * found["n_words"])
-
-
-def cut_hits(text: Column, hits: Column) -> Column:
-    """The texts without their hit words and what stands between these."""
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        return pa.array([without(t.as_py(), h.as_py()) if t.is_valid and h.is_valid else t.as_py()
-                         for t, h in zip(texts, places)], pa.string())
-
-    return cut(text, hits)
-
-
 def benchmark_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document of ``folder`` is text of its benchmark items."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
@@ -202,4 +193,4 @@ def benchmark_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_text(docs, items).select(
         "doc_id", found["n_words"].alias("n_words"), F.size(found["hits"]).cast("long").alias("n_hit"),
         F.size(found["items"]).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", found["items"]).cast("binary"), 256).alias("items_sha256"),
-        is_contaminated(found).alias("contaminated"))
+        found["rest"].isNotNull().alias("contaminated"))

@@ -58,19 +58,25 @@ def count_text(text: str | None) -> tuple[int, ...]:
             len(lines), without(_UPPER), without(_MARKS), without(_DIGITS))
 
 
+def count_texts(texts: pa.Array) -> np.ndarray:
+    return np.array([count_text(t.as_py()) for t in texts], np.int64).reshape(-1, len(COUNTS))
+
+
 def text_counts(text: Column) -> Column:
     """For every text a struct of ``COUNTS`` and its ``shares``."""
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS) + ", shares array<double>")
     def counts(texts: pa.Array) -> pa.Array:
-        rows = np.array([count_text(t.as_py()) for t in texts], np.int64).reshape(-1, len(COUNTS))
+        rows = count_texts(texts)
         each = pa.FixedSizeListArray.from_arrays(shares(rows).ravel(), SHARES).cast(pa.list_(pa.float64()))
         return pa.StructArray.from_arrays([*map(pa.array, rows.T), each], names=[*COUNTS, "shares"])
 
     return counts(text)
 
 
-def breaks_limits(counts: Column, min_words: int = 50, max_repeat_percent: int = 50) -> Column:
-    """True for texts that are too short or mostly repeat themselves."""
+def breaks_limits(counts, min_words: int = 50, max_repeat_percent: int = 50):
+    """True for texts that are too short or mostly repeat themselves.
+
+    ``counts`` gives a column or an array for each of ``COUNTS``; so is the result."""
     n = counts["n_words"]
     return (n < min_words) | (100 * counts["n_repeat_words"] > max_repeat_percent * n)
 
@@ -152,8 +158,17 @@ class Rules(NamedTuple):
 
         return score(shares_column)
 
-    def keeps(self, counts: Column) -> Column:
-        return ~breaks_limits(counts) & (self.oddness(counts["shares"]) <= self.most)
+    def keeps(self, text: Column) -> Column:
+        """Whether each whole text follows all rules; it is counted and judged in one pass."""
+        @F.arrow_udf("boolean")
+        def kept(texts: pa.Array) -> pa.Array:
+            rows = count_texts(texts)
+            fine = ~breaks_limits(dict(zip(COUNTS, rows.T)))
+            if self.forest is not None:
+                fine &= oddness(self.forest, beyond(shares(rows), self.low, self.high)) <= self.most
+            return pa.array(fine)
+
+        return kept(text)
 
 
 def beyond(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

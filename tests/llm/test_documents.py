@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorflow.llm.decontamination import cut_hits, find_benchmark_text, is_contaminated
+from sensorflow.llm.decontamination import find_benchmark_text
 from sensorflow.llm.near_duplicates import group_near_duplicates
 from sensorflow.llm.packing import Rooms, pack, pack_documents
 from sensorflow.llm.quality_model import quality_model_report
@@ -57,6 +57,15 @@ def test_rules_catch_junk_and_keep_good_text(spark):
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
+def test_rules_keep_the_same_texts_in_one_pass(spark):
+    folder = sf_dir("0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    counted = docs.select("doc_id", text_counts(F.col("text")).alias("counts"))
+    rules = learn_rules(counted, spark.read.parquet(f"{folder}/labels.parquet"))
+    kept = docs.where(rules.keeps(F.col("text"))).select("doc_id")
+    assert sorted(kept.collect()) == sorted(quality_rules_report(spark, folder).where("kept").select("doc_id").collect())
+
+
 def test_rules_without_labels_or_rows(spark, odd_docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     counted = odd_docs.select("doc_id", text_counts(F.col("text")).alias("counts"))
@@ -139,8 +148,7 @@ def test_hit_passages_are_cut(spark):
     item = " ".join(f"word{i}" for i in range(15))
     docs = spark.createDataFrame([(1, f"Before it. {item.upper()}! After."), (2, "clean"), (3, None)], "doc_id long, text string")
     found = find_benchmark_text(docs, spark.createDataFrame([("q", item)], "item_id string, text string"))
-    hits = F.when(is_contaminated(F.col("benchmark")), F.col("benchmark.hits"))
-    assert dict(found.select("doc_id", cut_hits(F.col("text"), hits)).collect()) == {1: "Before it. ! After.", 2: "clean", 3: None}
+    assert dict(found.select("doc_id", "benchmark.rest").collect()) == {1: "Before it. ! After.", 2: None, 3: None}
 
 
 def test_tightest_room_is_taken():
