@@ -86,6 +86,4 @@ def test_odd_tables(spark):
     """Nulls, repeated rows and repeated keys."""
     folder = sf_dir("0.001").replace("sf0.001", "odd")
     for job, sql in CASES:
-        if job.__name__ in {"tumbling_apply", "user_aggregate"}:
-            continue
         assert_same_rows(job(spark, folder), folder, sql)
