@@ -81,13 +81,15 @@ def cluster_distinct(df: DataFrame, keys: list[str], unique: list[str], chunking
 
 
 def keyed_running_sums(df: DataFrame, keys: list[str], order: list[str | Column],
-                       sums: dict[str, Column], chunking: Chunking, before: str | None = None) -> DataFrame:
+                       sums: dict[str, Column], chunking: Chunking, before: str | None = None,
+                       start: DataFrame | None = None) -> DataFrame:
     """Add one column per ``sums`` entry: the sum of the expression over the rows
     of the same key up to this row.  With ``before``, also add the sums over the
     earlier rows only, under names with this ending.
 
     An expression that is null on a row adds nothing; the result is 0 before any
-    contribution.  ``order`` must make the order within a key total.
+    contribution.  ``order`` must make the order within a key total.  ``start`` may hold
+    the sums of earlier data: the keys and one column per ``sums`` entry.
     """
     part = chunking.part(keys)
     frames = {"": Window.currentRow} | ({before: -1} if before else {})
@@ -95,6 +97,8 @@ def keyed_running_sums(df: DataFrame, keys: list[str], order: list[str | Column]
     local = df.select("*", *[F.coalesce(F.sum(e).over(w.rowsBetween(Window.unboundedPreceding, upper)), F.lit(0)).alias(n + end)
                              for end, upper in frames.items() for n, e in sums.items()])
     summary = df.groupBy(*part).agg(*[F.sum(e).alias(f"_tot_{n}") for n, e in sums.items()])
+    if start is not None:
+        summary = summary.unionByName(start.select(*keys, F.lit(-1).alias(CHUNK), *[F.col(n).alias(f"_tot_{n}") for n in sums]))
     wc = Window.partitionBy(*keys).orderBy(CHUNK) if keys else Window.orderBy(CHUNK)
     wc = wc.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*part, *[F.coalesce(F.sum(f"_tot_{n}").over(wc), F.lit(0)).alias(f"_carry_{n}") for n in sums])

@@ -91,7 +91,7 @@ def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterato
         if not len(batch):
             continue
         last = batch[keys].iloc[-1]
-        same = (batch[keys] == last).all(axis=1).to_numpy()
+        same = ((batch[keys] == last) | (batch[keys].isna() & last.isna())).all(axis=1).to_numpy()
         start = int(same.argmax())
         if start:
             yield batch.iloc[:start]
@@ -143,10 +143,11 @@ def _fields(ddl: str) -> list[tuple[str, str]]:
 def aggregate_groups(df: DataFrame, keys: list[str], agg: MergeableAggregate) -> DataFrame:
     """Apply ``agg`` per group of ``keys`` in two phases.
 
-    Phase one folds each task's rows into one accumulator per group without a
+    Phase one folds each batch of rows into one accumulator per group without a
     shuffle (``mapInPandas``); phase two shuffles only those accumulators,
     clusters and sorts them by key, and merges whole groups.  A hot group
-    therefore sends at most one accumulator per task across the network."""
+    therefore sends at most one accumulator per batch across the network, and a
+    task holds one batch at a time.  Null keys form groups too."""
     key_fields = [f for f in df.schema.fields if f.name in keys]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
     state_names = [n for n, _ in _fields(agg.state_schema)]
@@ -158,10 +159,9 @@ def aggregate_groups(df: DataFrame, keys: list[str], agg: MergeableAggregate) ->
                            + [f"`_nan_{n}` boolean" for n in doubles])
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [agg.add(batch, keys) for batch in batches if len(batch)]
-        if parts:
-            merged = agg.merge(pd.concat(parts, ignore_index=True), keys)
-            yield merged[[*keys, *state_names]]
+        for batch in batches:
+            if len(batch):
+                yield agg.add(batch, keys)[[*keys, *state_names]]
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in complete_groups(batches, keys):
@@ -196,13 +196,13 @@ def _count_mean_add(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     present = ~rows["temperature_is_null"].to_numpy(dtype=bool)
     nan = present & np.isnan(t)
     work = rows[keys].assign(_n=present.astype("int64"), _v=np.where(present & ~nan, t, 0.0), _nan=nan)
-    g = work.groupby(keys, sort=False)
+    g = work.groupby(keys, sort=False, dropna=False)
     return g.agg(rows=("_n", "size"), n=("_n", "sum"), total=("_v", "sum"), has_nan=("_nan", "any")) \
         .reset_index()
 
 
 def _count_mean_merge(states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    g = states.groupby(keys, sort=False)
+    g = states.groupby(keys, sort=False, dropna=False)
     return g.agg(rows=("rows", "sum"), n=("n", "sum"), total=("total", "sum"),
                  has_nan=("has_nan", "any")).reset_index()
 

@@ -4,6 +4,8 @@ time attributes, routing and placement."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -171,14 +173,18 @@ def partition_global(spark: SparkSession, folder: str) -> DataFrame:
     return partitioning.with_task(partitioning.gather(r)).select("seq", "task")
 
 
-def rich_map_task_index(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
-    """Each reading mapped by a task with set-up and tear-down, with the task index."""
+def rich_map_task_index(spark: SparkSession, folder: str, n: int = 4, set_up: Callable[[int], Any] | None = None,
+                        tear_down: Callable[[Any, int], None] | None = None) -> DataFrame:
+    """Each reading with the index of the task that mapped it.
+
+    ``set_up(task)`` runs once before a task's rows; ``tear_down`` gets its result and the
+    index once after them, also when the task fails."""
     r = partitioning.shuffle(distinct_readings(spark, folder, ["id"]), n)
 
     def tag(batch: pd.DataFrame, resource, task: int) -> pd.DataFrame:
         return pd.DataFrame({"seq": batch["seq"], "id": batch["id"], "task": task})
 
-    return user.rich_map(r, tag, "seq bigint, id string, task int")
+    return user.rich_map(r, tag, "seq bigint, id string, task int", set_up, tear_down)
 
 
 RECONCILE_SENSOR_TEMP_SQL = """

@@ -54,25 +54,6 @@ def _null_flag(df: DataFrame, value: str = "temperature") -> DataFrame:
     return df.withColumn(f"{value}_is_null", F.col(value).isNull())
 
 
-def running_keyed_count(readings: DataFrame) -> DataFrame:
-    """Per reading, the running count of its sensor: ``seq, id, n``."""
-    require_rocksdb_state(readings.sparkSession)
-    r = readings.where(F.col("id").isNotNull()).select("seq", "id")
-    return r.groupBy("id").transformWithStateInPandas(
-        processors.RunningCount("id", ["seq"], "n"), "seq bigint, id string, n bigint", "append", "None"
-    ).select("seq", "id", "n")
-
-
-def running_word_count(lines: DataFrame) -> DataFrame:
-    """Per token, the running total of its word: ``line_id, position, word, running_count``."""
-    require_rocksdb_state(lines.sparkSession)
-    tokens = tokenize(lines).select("line_id", F.col("position").cast("bigint").alias("position"), "word")
-    out = tokens.groupBy("word").transformWithStateInPandas(
-        processors.RunningCount("word", ["line_id", "position"], "running_count"),
-        "line_id bigint, position bigint, word string, running_count bigint", "append", "None")
-    return out.select("line_id", F.col("position").cast("int").alias("position"), "word", "running_count")
-
-
 def word_totals(lines: DataFrame) -> DataFrame:
     """Running word totals, emitted as update rows (``outputMode("update")``)."""
     return tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -206,5 +187,3 @@ def updates_writer(path: str):
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return handle
-
-

@@ -45,33 +45,6 @@ def _mean(n: int, total: float, has_nan: bool) -> tuple[float | None, bool]:
     return total / n, False
 
 
-class RunningCount(StatefulProcessor):
-    """Per key, the running number of rows in ``order``: 1, 2, 3, …"""
-
-    def __init__(self, key: str, order: list[str], out: str):
-        self.key, self.order, self.out = key, order, out
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        fields = ", ".join(f"last_{i} bigint" for i in range(len(self.order)))
-        self.state = handle.getValueState("count", f"n bigint, {fields}")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        saved = self.state.get()
-        n, after = (saved[0], tuple(saved[1:])) if saved else (0, None)
-        pdf = _rows(rows, self.order, after)
-        if len(pdf):
-            counts = range(n + 1, n + len(pdf) + 1)
-            last = tuple(int(v) for v in pdf[self.order].iloc[-1])
-            self.state.update((n + len(pdf), *last))
-            out = pdf[self.order].copy()
-            out[self.key] = key[0]
-            out[self.out] = list(counts)
-            yield out
-
-    def close(self) -> None:
-        pass
-
-
 class JumpAlert(StatefulProcessor):
     """Alert when consecutive values of a key differ by ``threshold`` or more."""
 

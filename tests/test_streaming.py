@@ -22,10 +22,8 @@ def _replay(spark, scratch, build, parts=4, split=2):
     return spark.read.parquet(out)
 
 
-def test_running_count_and_jump_alert_resume(spark, scratch):
+def test_jump_alert_resumes(spark, scratch):
     folder = sf_dir("0.001")
-    assert_same_rows(_replay(spark, scratch, jobs.running_keyed_count), folder,
-                     aggregates.RUNNING_KEYED_COUNT_SQL)
     assert_same_rows(_replay(spark, scratch, jobs.jump_alerts), folder, alerts.TEMPERATURE_JUMP_ALERT_SQL)
 
 
