@@ -152,19 +152,25 @@ def groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node`` and ``root``, equal for all nodes that chains of ``links`` connect.
 
     ``nodes`` has a first ``root`` for each node, equal only where a chain exists.  In each
-    round every root joins its least neighbour, until no link leads to another root.
+    round every root joins its least neighbour, until no link leads to another root.  Links
+    name roots, not nodes, and move with them: a root's own node may have gone elsewhere
+    than the nodes that carry the root.
     """
-    while True:
-        root = lambda name: nodes.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
-        links = cut_lineage(links.join(root("a"), "a").join(root("b"), "b").where("root_a != root_b")
-                            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
-        if links.isEmpty():
-            return nodes
+    def renamed(names: DataFrame, old: str, new: str) -> DataFrame:
+        name = lambda end: names.select(F.col(old).alias(end), F.col(new).alias(f"new_{end}"))
+        both = links.join(name("a"), "a", "left").join(name("b"), "b", "left")
+        both = both.select(F.coalesce("new_a", "a").alias("a"), F.coalesce("new_b", "b").alias("b"))
+        return cut_lineage(both.where("a != b").distinct())
+
+    links = renamed(nodes, "node", "root")
+    while not links.isEmpty():
         least = (links.union(links.select("b", "a")).groupBy(F.col("a").alias("root")).agg(F.min("b").alias("less"))
                  .where("less < root"))
-        least = least.join(least.select(F.col("root").alias("less"), F.col("less").alias("least")), "less", "left").select(
-            "root", F.coalesce("least", "less").alias("less"))
+        least = cut_lineage(least.join(least.select(F.col("root").alias("less"), F.col("less").alias("least")), "less", "left").select(
+            "root", F.coalesce("least", "less").alias("less")))
         nodes = cut_lineage(nodes.join(least, "root", "left").select("node", F.coalesce("less", "root").alias("root")))
+        links = renamed(least, "root", "less")
+    return nodes
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", min_percent: int = 80) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sensorflow.llm.decontamination import find_benchmark_text
-from sensorflow.llm.near_duplicates import group_near_duplicates
+from sensorflow.llm.near_duplicates import group_near_duplicates, groups
 from sensorflow.llm.packing import Rooms, pack, pack_documents
 from sensorflow.llm.quality_model import quality_model_report
 from sensorflow.llm.quality_rules import COUNTS, learn_rules, quality_rules_report, text_counts
@@ -117,6 +117,32 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_chains_of_links_stay_whole(spark):
+    rng, nodes, links, want = random.Random(2), [], [], {}
+    for length in (5, *range(5, 61)):  # the first in order, the others in random order
+        chain = [len(nodes) + i for i in range(length)]
+        if nodes:
+            rng.shuffle(chain)
+        pairs = [(min(p), max(p)) for p in zip(chain, chain[1:])]
+        nodes += [(n, min([n, *(a for a, b in pairs if b == n)])) for n in chain]
+        links += pairs
+        want |= dict.fromkeys(chain, min(chain))
+    found = groups(spark.createDataFrame(nodes, "node long, root long"), spark.createDataFrame(links, "a long, b long"))
+    assert {r.node: r.root for r in found.collect()} == want
+
+
+def test_near_duplicates_keep_version_histories_together(spark):
+    rng, rows = random.Random(12), []
+    for history in range(40):  # made-up texts, each with a few words of the one before it changed
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(200)]
+        for version in range(30):
+            rows.append((history * 30 + version, " ".join(words)))
+            for place in rng.sample(range(200), 10):
+                words[place] = f"w{rng.randrange(10 ** 6)}"
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: group for k, (_, group) in groups_by_force(rows).items()}
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert group_near_duplicates(odd_docs).count() == 14
     assert group_near_duplicates(odd_docs.limit(0)).count() == 0
