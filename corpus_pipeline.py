@@ -38,9 +38,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = group_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """One document of each group of near copies: the one with the least ``doc_id``.
+
+    Ids may be missing or repeated, so rows are told apart by numbers of their own.  These are
+    written with the rows, as they could differ when computed again."""
+    folder = f"{checkpoint_root(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    grouped = group_near_duplicates(docs, "row").select("row", "component_id").join(docs.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = grouped.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return docs.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

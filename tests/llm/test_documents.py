@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from sensorflow.llm.decontamination import find_benchmark_text
 from sensorflow.llm.near_duplicates import group_near_duplicates, groups
 from sensorflow.llm.packing import Rooms, pack, pack_documents
@@ -148,6 +149,14 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert group_near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_without_unique_ids(spark):
+    rows = [(None, "a text of its own"), (None, "told twice without ids"), (None, "told twice without ids"), (5, "delivered two times"),
+            (5, "delivered two times"), (7, "one id for"), (7, "two other texts"), (None, "known by one id"), (9, "known by one id"), (8, "known by one id")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = drop_near_duplicates(spark, docs.repartition(3), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({*rows[:2], *rows[3:4], *rows[5:7], rows[9]}, key=str)
+
+
 def test_benchmark_text_equals_brute_force(spark):
     rng = random.Random(3)
     text = lambda n, more=(): " ".join(rng.choices(["a", "b", "c,", "D", *more], k=n))
