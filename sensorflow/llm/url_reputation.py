@@ -4,7 +4,8 @@ A rule decides where one fits.  Elsewhere the share of bad pages is estimated fo
 host: labelled pages update a beta prior that comes from its registered domain, whose
 own prior comes from its suffix, whose prior comes from all labelled pages.  A host
 with few labels thus stays near its domain, one with many follows its own record.  It is
-blocked when even the lower bound of its estimate lies above a limit.
+blocked when even the lower bound of its estimate lies above a limit.  A host without
+labels is judged by its domain's bound, or by its suffix's if the domain has none either.
 
 Everything is made of Spark SQL functions.
 """
@@ -49,13 +50,15 @@ def first_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...] =
 
 
 def host_levels(host: Column) -> dict[str, Column]:
-    """``suffix`` (last label), ``domain`` (last two) and ``host`` itself."""
-    return {"suffix": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2), "host": host}
+    """``suffix`` (last label), ``domain`` (last two) and ``host`` itself, which is all three for an IPv4 address."""
+    last = lambda labels: F.when(host.rlike(r"^[0-9.]+(:[0-9]*)?$"), host).otherwise(F.substring_index(host, ".", -labels))
+    return {"suffix": last(1), "domain": last(2), "host": host}
 
 
 def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", weight: float = 20.0,
                     deviations: float = 1.645) -> DataFrame:
-    """One row per labelled host: ``labelled`` pages, ``expected`` share of bad ones and its bounds.
+    """One row per ``level`` and labelled ``site`` (a suffix, domain or host): ``labelled`` pages,
+    ``expected`` share of bad ones and its lower bound ``low``.
 
     ``bad`` is 1 or 0; null outcomes are left out.  Each level's prior counts like
     ``weight`` labelled pages.  ``low`` lies ``deviations`` standard deviations below the
@@ -66,30 +69,38 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", w
     domains = counts.groupBy("suffix", "domain").agg(F.sum("host_n").alias("domain_n"), F.sum("host_bad").alias("domain_bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_n").alias("suffix_n"), F.sum("domain_bad").alias("suffix_bad"))
     overall = suffixes.agg(((F.sum("suffix_bad") + 1) / (F.sum("suffix_n") + 2)).alias("prior"))
-    found = suffixes.crossJoin(F.broadcast(overall))  # one row
-    shrunk = lambda level, prior: (F.col(f"{level}_bad") + weight * F.col(prior)) / (F.col(f"{level}_n") + weight)
-    found = found.select("suffix", shrunk("suffix", "prior").alias("suffix_rate"))
-    found = domains.join(found, "suffix").select("suffix", "domain", shrunk("domain", "suffix_rate").alias("domain_rate"))
-    found = counts.join(found, ["suffix", "domain"]).withColumn("expected", shrunk("host", "domain_rate"))
-    spread = F.sqrt(F.col("expected") * (1 - F.col("expected")) / (F.col("host_n") + weight + 1))
-    return found.select("host", F.col("host_n").alias("labelled"), "expected",
-                        F.greatest(F.col("expected") - deviations * spread, F.lit(0.0)).alias("low"))
+    shrunk = lambda level, prior: ((F.col(f"{level}_bad") + weight * F.col(prior)) / (F.col(f"{level}_n") + weight)).alias(f"{level}_rate")
+    suffixes = suffixes.crossJoin(F.broadcast(overall)).select("suffix", "suffix_n", shrunk("suffix", "prior"))  # one row
+    domains = domains.join(suffixes, "suffix").select("suffix", "domain", "domain_n", "suffix_rate", shrunk("domain", "suffix_rate"))
+    hosts = counts.join(domains, ["suffix", "domain"]).select("host", "host_n", shrunk("host", "domain_rate"))
+
+    def bounded(rows: DataFrame, level: str) -> DataFrame:
+        n, rate = F.col(f"{level}_n"), F.col(f"{level}_rate")
+        low = F.greatest(rate - deviations * F.sqrt(rate * (1 - rate) / (n + weight + 1)), F.lit(0.0))
+        return rows.select(F.lit(level).alias("level"), F.col(level).alias("site"), n.alias("labelled"), rate.alias("expected"), low.alias("low"))
+
+    return bounded(suffixes, "suffix").union(bounded(domains, "domain")).union(bounded(hosts, "host"))
 
 
 def judge_urls(pages: DataFrame, reputation: DataFrame, key: str = "page_id", url: str = "url",
                rules: tuple[tuple[str, str], ...] = RULES, limit: float = 0.5) -> DataFrame:
-    """``key``, ``host``, ``path``, ``rule``, ``verdict`` and the host's reputation for every page.
+    """``key``, ``host``, ``path``, ``rule``, ``verdict`` and the reputation used for every page:
+    that of the nearest ``level`` with labels.
 
-    Hosts without labels are allowed, as are null addresses and those without ``://``.
+    Hosts without labels at any level are allowed, as are null addresses and those without ``://``.
     """
     host, path = url_host(F.col(url)), url_path(F.col(url))
     judged = pages.select(F.col(key), host.alias("host"), path.alias("path")).withColumn(
         "found", first_rule(F.col("host"), F.col("path"), rules))
     blocked = F.coalesce(F.col("low") > limit, F.lit(False))
-    return (judged.join(reputation, "host", "left")
+    levels = host_levels(F.col("host"))
+    sites = F.array(*[F.struct(F.lit(n).alias("near"), F.lit(k).alias("level"), levels[k].alias("site")) for n, k in enumerate(LEVELS)])
+    nearest = (judged.where("host != ''").select("host").distinct().select("host", F.inline(sites)).join(reputation, ["level", "site"])
+               .groupBy("host").agg(F.max(F.struct("near", "level", "labelled", "expected", "low")).alias("r")).select("host", "r.*"))
+    return (judged.join(nearest, "host", "left")
             .select(key, "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),
-                    "labelled", "expected", "low"))
+                    "level", "labelled", "expected", "low"))
 
 
 def url_verdicts_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,9 +51,18 @@ def test_rules_come_before_reputation(spark):
     found = {urls[r.page_id]: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, host_reputation(outcomes)).collect()}
     assert found == {
         "http://BAD.net/p": ("bad.net", "/p", None, "block"), "https://good.net/p": ("good.net", "/p", None, "allow"),
-        "http://few.net?x": ("few.net", "", None, "allow"), "http://new.bad.net/": ("new.bad.net", "/", None, "allow"),
+        "http://few.net?x": ("few.net", "", None, "allow"), "http://new.bad.net/": ("new.bad.net", "/", None, "block"),
         "http://bad.org/es": ("bad.org", "/es", "org/", "allow"), None: ("", "", None, "allow"), "no address": ("", "", None, "allow"),
         "http://example.org/es/1": ("example.org", "/es/1", "example.org/es/", "block"),
         "https://a.example.org/en/17#x": ("a.example.org", "/en/17", "example.org/en/1", "block"),
         "http://example.com/de/": ("example.com", "/de/", "com/de/", "block"), "http://x.com/fr/?q": ("x.com", "/fr/", "com/fr/", "allow"),
         "http://org.com/": ("org.com", "/", None, "allow")}
+
+
+def test_hosts_without_labels_follow_the_nearest_level_with_some(spark):
+    outcomes = spark.createDataFrame([("a.bad.net", 1)] * 300 + [("b.good.net", 0)] * 900 + [("x.evil", 1)] * 300 + [("10.0.0.1", 1)] * 300, "host string, bad int")
+    hosts = ["a.bad.net", "new.bad.net", "new.good.net", "new.net", "new.evil", "10.9.0.1", "new.com"]
+    pages = spark.createDataFrame([(f"http://{h}/",) for h in hosts], "url string")
+    found = {r.host: (r.level, r.verdict) for r in judge_urls(pages, host_reputation(outcomes), key="url").collect()}
+    assert found == {"a.bad.net": ("host", "block"), "new.bad.net": ("domain", "block"), "new.good.net": ("domain", "allow"), "new.net": ("suffix", "allow"),
+                     "new.evil": ("suffix", "block"), "10.9.0.1": (None, "allow"), "new.com": (None, "allow")}
