@@ -2,7 +2,9 @@
 
 A rule decides where one fits.  Elsewhere the share of bad pages is estimated for the
 host: labelled pages update a beta prior that comes from its registered domain, whose
-own prior comes from its suffix, whose prior comes from all labelled pages.  A host
+own prior comes from its suffix, whose prior comes from all labelled pages.  The more the
+rates within a level differ, the less its priors count.  No page counts twice: a prior
+leaves out the pages of the site that it is for.  A host
 with few labels thus stays near its domain, one with many follows its own record.  It is
 blocked when even the lower bound of its estimate lies above a limit.  A host without
 labels is judged by its domain's bound, or by its suffix's if the domain has none either.
@@ -55,28 +57,51 @@ def host_levels(host: Column) -> dict[str, Column]:
     return {"suffix": last(1), "domain": last(2), "host": host}
 
 
-def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", weight: float = 20.0,
+def prior_weight(rows: DataFrame, level: str, parent: list[str], most: float) -> DataFrame:
+    """One row with ``{level}_weight``: how many labelled pages a prior of this level counts like.
+
+    Fits beta-binomial moments: the spread of the rates of sites with the same ``parent``,
+    beyond what chance gives, is compared with the chance spread of single pages.  At least
+    2, as a uniform prior; ``most`` if rates don't differ or there is nothing to compare.  The
+    upper limit keeps a rare bad site among many good ones from being taken for chance.
+    """
+    n, bad = F.col(f"{level}_n"), F.col(f"{level}_bad")
+    sums = rows.groupBy(*parent).agg(F.count("*").alias("sites"), F.sum(n).alias("n"), F.sum(bad).alias("bad"), F.sum(n * n / F.lit(1.0)).alias("squares"),
+                                     F.sum(bad * bad / n).alias("between"), F.sum(bad * (n - bad) / n).alias("within"))
+    page = F.col("within") / (F.col("n") - F.col("sites"))
+    excess = F.col("between") - F.col("bad") * F.col("bad") / F.col("n") - (F.col("sites") - 1) * page
+    total = sums.where("sites > 1 and n > sites").agg(F.sum(page * (F.col("n") - F.col("squares") / F.col("n"))).alias("page"), F.sum(excess).alias("excess"))
+    fitted = F.when(F.col("excess") > 1e-9, F.least(F.greatest(F.col("page") / F.col("excess"), F.lit(2.0)), F.lit(most)))
+    return total.select(F.coalesce(fitted, F.lit(most)).alias(f"{level}_weight"))
+
+
+def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", most_weight: float = 20.0,
                     deviations: float = 1.645) -> DataFrame:
     """One row per ``level`` and labelled ``site`` (a suffix, domain or host): ``labelled`` pages,
     ``expected`` share of bad ones and its lower bound ``low``.
 
     ``bad`` is 1 or 0; null outcomes are left out.  Each level's prior counts like
-    ``weight`` labelled pages.  ``low`` lies ``deviations`` standard deviations below the
+    as many labelled pages as :func:`prior_weight` finds, ``most_weight`` at most.  ``low`` lies ``deviations`` standard deviations below the
     mean of the posterior beta distribution.
     """
     counts = (outcomes.where(F.col(bad).isNotNull()).select(*[c.alias(k) for k, c in host_levels(F.col(host)).items()], F.col(bad).alias("bad"))
               .groupBy(*LEVELS).agg(F.count("*").alias("host_n"), F.sum("bad").alias("host_bad")))
     domains = counts.groupBy("suffix", "domain").agg(F.sum("host_n").alias("domain_n"), F.sum("host_bad").alias("domain_bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_n").alias("suffix_n"), F.sum("domain_bad").alias("suffix_bad"))
-    overall = suffixes.agg(((F.sum("suffix_bad") + 1) / (F.sum("suffix_n") + 2)).alias("prior"))
-    shrunk = lambda level, prior: ((F.col(f"{level}_bad") + weight * F.col(prior)) / (F.col(f"{level}_n") + weight)).alias(f"{level}_rate")
-    suffixes = suffixes.crossJoin(F.broadcast(overall)).select("suffix", "suffix_n", shrunk("suffix", "prior"))  # one row
-    domains = domains.join(suffixes, "suffix").select("suffix", "domain", "domain_n", "suffix_rate", shrunk("domain", "suffix_rate"))
-    hosts = counts.join(domains, ["suffix", "domain"]).select("host", "host_n", shrunk("host", "domain_rate"))
+    overall = suffixes.agg(F.sum("suffix_n").alias("all_n"), F.sum("suffix_bad").alias("all_bad"))
+    for level, rows, parent in (("suffix", suffixes, []), ("domain", domains, ["suffix"]), ("host", counts, ["suffix", "domain"])):
+        overall = overall.crossJoin(prior_weight(rows, level, parent, most_weight))
+    others = lambda above, level: [F.col(f"{above}_{c}") - F.col(f"{level}_{c}") for c in ("bad", "n")]
+    shrunk = lambda bad, n, level, prior: (bad + F.col(f"{level}_weight") * F.col(prior)) / (n + F.col(f"{level}_weight"))
+    rated = lambda rows, level: rows.withColumn(f"{level}_rate", shrunk(F.col(f"{level}_bad"), F.col(f"{level}_n"), level, f"{level}_prior"))
+    other_bad, other_n = others("all", "suffix")
+    suffixes = rated(suffixes.crossJoin(F.broadcast(overall)).withColumn("suffix_prior", (other_bad + 1) / (other_n + 2)), "suffix")  # one row
+    domains = rated(domains.join(suffixes, "suffix").withColumn("domain_prior", shrunk(*others("suffix", "domain"), "suffix", "suffix_prior")), "domain")
+    hosts = rated(counts.join(domains, ["suffix", "domain"]).withColumn("host_prior", shrunk(*others("domain", "host"), "domain", "domain_prior")), "host")
 
     def bounded(rows: DataFrame, level: str) -> DataFrame:
         n, rate = F.col(f"{level}_n"), F.col(f"{level}_rate")
-        low = F.greatest(rate - deviations * F.sqrt(rate * (1 - rate) / (n + weight + 1)), F.lit(0.0))
+        low = F.greatest(rate - deviations * F.sqrt(rate * (1 - rate) / (n + F.col(f"{level}_weight") + 1)), F.lit(0.0))
         return rows.select(F.lit(level).alias("level"), F.col(level).alias("site"), n.alias("labelled"), rate.alias("expected"), low.alias("low"))
 
     return bounded(suffixes, "suffix").union(bounded(domains, "domain")).union(bounded(hosts, "host"))

@@ -66,3 +66,14 @@ def test_hosts_without_labels_follow_the_nearest_level_with_some(spark):
     found = {r.host: (r.level, r.verdict) for r in judge_urls(pages, host_reputation(outcomes), key="url").collect()}
     assert found == {"a.bad.net": ("host", "block"), "new.bad.net": ("domain", "block"), "new.good.net": ("domain", "allow"), "new.net": ("suffix", "allow"),
                      "new.evil": ("suffix", "block"), "10.9.0.1": (None, "allow"), "new.com": (None, "allow")}
+
+
+def test_few_labels_suffice_where_hosts_differ(spark):
+    bad_at = lambda host, labels, bad: [(host, int(i < bad)) for i in range(labels)]
+    differ = [row for i in range(100) for row in bad_at(f"h{i}.differ.net", 20, 20 if i < 5 else 0)]
+    alike = [row for i in range(100) for row in bad_at(f"h{i}.alike.net", 20, 1)]
+    for others, verdict in ((differ, "block"), (alike, "allow")):
+        domain = others[0][0].partition(".")[2]
+        outcomes = spark.createDataFrame(others + bad_at(f"new.{domain}", 8, 8), "host string, bad int")
+        pages = spark.createDataFrame([(1, f"http://new.{domain}/"), (2, f"http://h50.{domain}/")], "page_id int, url string")
+        assert dict(judge_urls(pages, host_reputation(outcomes)).select("page_id", "verdict").collect()) == {1: verdict, 2: "allow"}
