@@ -123,6 +123,13 @@ class ItemAutomaton:
         return hit, found
 
 
+def long_runs(hits: list[int], least: int) -> list[int]:
+    """Those hits that lie in a run of ``least`` or more."""
+    places = np.array(hits, np.int64)
+    runs = np.split(places, np.flatnonzero(np.diff(places) > 1) + 1)
+    return [place for run in runs if len(run) >= least for place in run.tolist()]
+
+
 def without(text: str, hits: list[int]) -> str:
     """The text with each run of hit words, and what stands within it, cut out."""
     spans = [m.span() for m in _WORD.finditer(text)]
@@ -144,12 +151,14 @@ def benchmark_blocks(items: DataFrame, item: str, text: str, block_words: int) -
 
 
 def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-                        window: int = 13, min_percent: int = 5, block_words: int = 200_000, found: str = "benchmark") -> DataFrame:
+                        window: int = 13, min_percent: int = 5, max_run: int = 30, block_words: int = 200_000,
+                        found: str = "benchmark") -> DataFrame:
     """``docs`` with a struct ``found``: ``n_words``, ``hits`` (places of hit words, from 0),
     ``items`` (ids of the items whose windows occur, as sorted text) and ``rest``.
 
-    A document is contaminated if hits make up ``min_percent`` of its words.  ``rest`` then is
-    its text without the hit words and what stands between these; it is null for others.
+    ``rest`` is the text to keep, if something has to go: all hit words, and what stands
+    between these, if they make up ``min_percent`` of the document's words; else those in
+    runs of more than ``max_run`` words.  It is null for documents that stay as they are.
 
     A benchmark of more than ``block_words`` words is searched block by block, and what
     was found so far is written to the checkpoint folder in between.  A column named like
@@ -168,10 +177,10 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", i
                 hit, names = automaton.value.find(words)
                 before = before.as_py() or {"hits": [], "items": []}
                 hits = sorted({*np.flatnonzero(hit).tolist(), *before["hits"]})
-                contaminated = hits and 100 * len(hits) >= min_percent * len(words)
+                gone = hits if 100 * len(hits) >= min_percent * len(words) else long_runs(hits, max_run + 1)
                 out.append({"n_words": len(words), "hits": hits,
                             "items": sorted({*before["items"], *(n for n in names if n is not None)}),
-                            "rest": without(body.as_py(), hits) if contaminated else None})
+                            "rest": without(body.as_py(), gone) if gone else None})
             return pa.array(out, pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.int32())),
                                             ("items", pa.list_(pa.string())), ("rest", pa.string())]))
 
@@ -189,8 +198,8 @@ def benchmark_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document of ``folder`` is text of its benchmark items."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = F.col("benchmark")
+    found, hit = F.col("benchmark"), F.size("benchmark.hits").cast("long")
     return find_benchmark_text(docs, items).select(
-        "doc_id", found["n_words"].alias("n_words"), F.size(found["hits"]).cast("long").alias("n_hit"),
+        "doc_id", found["n_words"].alias("n_words"), hit.alias("n_hit"),
         F.size(found["items"]).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", found["items"]).cast("binary"), 256).alias("items_sha256"),
-        found["rest"].isNotNull().alias("contaminated"))
+        ((hit > 0) & (20 * hit >= found["n_words"])).alias("contaminated"))

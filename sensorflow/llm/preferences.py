@@ -3,6 +3,9 @@
 The turns that both conversations begin with are rendered once, as the prompt.  What
 follows on either side is a completion: a list of segments, of which only the words of
 the assistant and the mark that ends them are trained on.
+
+Texts and roles can't forge turns: what looks like the beginning of a mark in them gets a
+space, so ``<|im_end|>`` becomes ``< |im_end|>``.
 """
 
 from __future__ import annotations
@@ -13,12 +16,16 @@ from pyspark.sql import functions as F
 SIDES = ("chosen", "rejected")
 
 
+def harmless(text: Column) -> Column:
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
+
+
 def opening(turn: Column) -> Column:
-    return F.concat(F.lit("<|im_start|>"), F.coalesce(turn["role"], F.lit("")), F.lit("\n"))
+    return F.concat(F.lit("<|im_start|>"), harmless(turn["role"]), F.lit("\n"))
 
 
 def body(turn: Column) -> Column:
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit("<|im_end|>\n"))
+    return F.concat(harmless(turn["text"]), F.lit("<|im_end|>\n"))
 
 
 def completion(turns: Column) -> Column:

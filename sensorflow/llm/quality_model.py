@@ -5,9 +5,9 @@ is the sum of its neighbours' index vectors over the whole corpus.  A document's
 features are mean and spread of its words' vectors; a network of two layers turns
 them into a probability, whose temperature is set on rows kept out of its training.
 
-Words are runs of letters, digits or marks, with A-Z apart from a-z.  They share a
-fixed number of vectors by hash, so that the table of vectors has the same size for
-any corpus.  A null or empty text has features of 0 and is scored like any other.
+Words are runs of letters, digits or marks, with A-Z apart from a-z.  They share a given
+number of vectors by hash, so that the table of vectors has the same size for any
+corpus; a larger vocabulary deserves more of them.  A null or empty text has features of 0 and is scored like any other.
 Without labels of both kinds every score is the share of good labels, or 0.5.
 """
 
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.texts import Remembered, numbers
 
-SLOTS = 1 << 15
 WIDTH = 32
 SIGNS = 4
 _WORD = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
@@ -37,21 +36,21 @@ def slots(known: Remembered, texts: list[str | None]) -> tuple[np.ndarray, np.nd
     return np.concatenate([np.zeros(0, np.int64), *each]), np.fromiter(map(len, each), np.int64, len(each))
 
 
-def word_slots() -> Remembered:
-    return Remembered(lambda word: xxhash.xxh3_64_intdigest(word) % SLOTS)
+def word_slots(n_vectors: int) -> Remembered:
+    return Remembered(lambda word: xxhash.xxh3_64_intdigest(word) % n_vectors)
 
 
-def index_vectors(seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+def index_vectors(n_vectors: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """For each slot the places of its signs, and the signs."""
     rng = np.random.default_rng(seed)
-    return rng.integers(0, WIDTH, (SLOTS, SIGNS)), rng.choice([-1.0, 1.0], (SLOTS, SIGNS))
+    return rng.integers(0, WIDTH, (n_vectors, SIGNS)), rng.choice([-1.0, 1.0], (n_vectors, SIGNS))
 
 
-def learn_word_vectors(texts: DataFrame, text: str = "text") -> np.ndarray:
+def learn_word_vectors(texts: DataFrame, text: str = "text", n_vectors: int = 1 << 15) -> np.ndarray:
     """Vectors of unit length by slot, from all rows of ``texts``."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (places, signs) = word_slots(), index_vectors()
-        total = np.zeros(SLOTS * WIDTH)
+        known, (places, signs) = word_slots(n_vectors), index_vectors(n_vectors)
+        total = np.zeros(n_vectors * WIDTH)
         parts = (batch.column(0)[at:at + 1000] for batch in batches for at in range(0, batch.num_rows, 1000))
         for part in parts:  # the arrays below are many times as large as the texts
             each, sizes = slots(known, part.to_pylist())
@@ -61,8 +60,8 @@ def learn_word_vectors(texts: DataFrame, text: str = "text") -> np.ndarray:
             left, right = each[:-1][joined], each[1:][joined]
             for word, other in ((left, right), (right, left)):
                 for i in range(SIGNS):
-                    total += np.bincount(word * WIDTH + places[other, i], signs[other, i], SLOTS * WIDTH)
-        table = total.reshape(SLOTS, WIDTH)
+                    total += np.bincount(word * WIDTH + places[other, i], signs[other, i], n_vectors * WIDTH)
+        table = total.reshape(n_vectors, WIDTH)
         used = np.flatnonzero(table.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, table[used].T)],
                                          names=["slot", *(f"v{i}" for i in range(WIDTH))])
@@ -70,7 +69,7 @@ def learn_word_vectors(texts: DataFrame, text: str = "text") -> np.ndarray:
     sums = (texts.select(text)
             .mapInArrow(gather, "slot long, " + ", ".join(f"v{i} double" for i in range(WIDTH)))
             .groupBy("slot").agg(*[F.sum(f"v{i}").alias(f"v{i}") for i in range(WIDTH)]).toPandas().to_numpy(float))
-    table = np.zeros((SLOTS, WIDTH))
+    table = np.zeros((n_vectors, WIDTH))
     table[sums[:, 0].astype(int)] = sums[:, 1:]
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
@@ -145,7 +144,7 @@ class QualityModel(NamedTuple):
         """Probability that each whole text is good."""
         @F.arrow_udf("double")
         def scores(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = word_slots()
+            known = word_slots(len(self.vectors))
             for texts in parts:
                 yield pa.array(self.network.scores(pool(self.vectors, *slots(known, texts.to_pylist()))).astype(float))
 
@@ -153,16 +152,16 @@ class QualityModel(NamedTuple):
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                  good: str = "quality", max_rows: int = 20_000) -> QualityModel:
-    """Word vectors from all ``docs``; the network from a sample of about ``max_rows``
-    of the documents that ``labels`` covers."""
-    vectors = learn_word_vectors(docs, text)
+                  good: str = "quality", max_rows: int = 20_000, n_vectors: int = 1 << 15) -> QualityModel:
+    """``n_vectors`` word vectors from all ``docs``; the network from a sample of about
+    ``max_rows`` of the documents that ``labels`` covers."""
+    vectors = learn_word_vectors(docs, text, n_vectors)
     marks = labels.where(F.col(good).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.min(good).alias("_good"))
     part = int(1_000_000 * min(1.0, max_rows / max(1, marks.count()))) + 1
     chosen = F.pmod(F.hash(key), F.lit(1_000_000)) < part
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_slots()
+        known = word_slots(n_vectors)
         for batch in batches:
             rows = pool(vectors, *slots(known, batch.column(0).to_pylist()))
             lists = pa.FixedSizeListArray.from_arrays(rows.ravel(), 2 * WIDTH).cast(pa.list_(pa.float32()))

@@ -10,7 +10,9 @@ words are found through pairs of neighbouring letters, their grams:
 3. So of two near words, the one whose prefix ends earlier in the order has a pivot that lies
    in the other's prefix.  The changed letter is before or behind it, so the words agree from
    the pivot to their end, or from their beginning to the pivot.  This limits the places of
-   the gram and is what pivots and prefixes are joined on.
+   the gram and is what pivots and prefixes are joined on.  Of a word's two pivots, the one
+   farther from the changed letter is only needed where the other isn't whole; then the words
+   also agree beyond that other one.
 4. Pairs found this way are verified by their edit distance.
 
 Each pair is compared letter by letter as code points; only A-Z are lower-cased.  A null or
@@ -89,20 +91,21 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for word in batch.column(0).to_pylist():
-                pivots, prefix, last = pivots_and_prefix(word, ranks.value)
-                for pivot, places in ((True, pivots), (False, prefix)):
-                    for at in places:
-                        rows += [(word, pivot, last, at, word[:at + 2]), (word, pivot, last, -1, word[at:])]
+                (left, right), prefix, last = pivots_and_prefix(word, ranks.value)
+                rows += [(word, last, True, word[:left + 2], word[right + 2:]), (word, last, True, word[:right + 2], ""),
+                         (word, last, False, word[right:], word[:left]), (word, last, False, word[left:], "")]
+                for at in prefix:
+                    rows += [(word, last, True, word[:at + 2], None), (word, last, False, word[at:], None)]
             columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.bool_(), pa.int64(), pa.int32(), pa.string()))],
-                                             names=["word", "pivot", "last", "at", "same"])
-
-    entries = cut_lineage(words.select("word").mapInArrow(index, "word string, pivot boolean, last long, at int, same string"))
-    pivots = entries.where("pivot").select("at", "same", "word", "last")
-    others = entries.where("not pivot").select("at", "same", F.col("word").alias("near"), F.col("last").alias("end"))
-    close = ((F.col("last") <= F.col("end")) & (F.abs(F.length("word") - F.length("near")) <= 1)
-             & (F.levenshtein("word", "near", 1) == 1))
-    found = pivots.join(others, ["at", "same"]).where(close).select("word", "near")
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.bool_(), pa.string(), pa.string()))],
+                                             names=["word", "last", "begins", "same", "beyond"])
+
+    entries = cut_lineage(words.select("word").mapInArrow(index, "word string, last long, begins boolean, same string, beyond string"))
+    pivots = entries.where("beyond is not null")
+    others = entries.where("beyond is null").select("begins", "same", F.col("word").alias("near"), F.col("last").alias("end"))
+    beyond = F.when(F.col("begins"), F.endswith("near", "beyond")).otherwise(F.startswith("near", "beyond"))
+    close = (F.col("last") <= F.col("end")) & (F.abs(F.length("word") - F.length("near")) <= 1) & beyond
+    found = pivots.join(others, ["begins", "same"]).where(close & (F.levenshtein("word", "near", 1) == 1)).select("word", "near")
     return found.union(found.select("near", "word")).distinct()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from sys import getsizeof
+
 import numpy as np
 import xxhash
 
@@ -21,17 +23,22 @@ def folded_words(text: str | None) -> list[bytes]:
 
 
 class Remembered(dict):
-    """Results of ``make`` by word, forgotten once there are ``limit`` of them,
-    so that a task's memory stays bounded whatever the vocabulary."""
+    """Results of ``make`` by word, forgotten once they take ``limit`` bytes, so that a
+    task's memory stays bounded whatever the vocabulary and however long its words."""
 
-    def __init__(self, make, limit: int = 100_000):
+    def __init__(self, make, limit: int = 16_000_000):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.held = make, limit, 0
 
     def __missing__(self, word: bytes):
-        if len(self) >= self.limit:
+        value = self.make(word)
+        size = getsizeof(word) + getsizeof(value) + 100
+        if self.held + size > self.limit:
             self.clear()
-        value = self[word] = self.make(word)
+            self.held = 0
+        if size <= self.limit:
+            self[word] = value
+            self.held += size
         return value
 
 

@@ -24,19 +24,20 @@ from pyspark.sql import functions as F
 from sensorflow.llm.quality_model import held_out
 from sensorflow.llm.texts import Remembered, folded_words
 
-#: Words that name groups of people without judging them.
+#: Words that name groups of people without judging them; their plurals and singulars count like them.
 IDENTITY_TERMS = (
-    "women", "men", "muslim", "muslims", "jewish", "jews", "christian", "christians", "hindu", "hindus",
-    "black", "white", "asian", "african", "latino", "gay", "lesbian", "straight", "transgender",
-    "disabled", "deaf", "blind", "elderly", "immigrant", "immigrants", "refugees")
+    "woman", "women", "man", "men", "muslim", "jew", "jewish", "christian", "hindu", "buddhist", "black", "white",
+    "asian", "african", "latino", "latina", "gay", "lesbian", "bisexual", "straight", "transgender", "disabled",
+    "deaf", "blind", "elderly", "immigrant", "refugee")
 
 
 def signs_of(word: bytes, terms: tuple[str, ...]) -> tuple[str, ...]:
-    """The word with an end mark, and its beginnings of three to eight letters unless it
-    is an identity term."""
+    """The word with an end mark, and its beginnings of three to eight letters.  A form of an
+    identity term has only the sign of that term."""
     letters = word.decode()
-    if letters in terms:
-        return (letters + "$",)
+    for form in (letters, letters.removesuffix("s"), letters.removesuffix("es"), letters + "s"):
+        if form in terms:
+            return (form + "$",)
     return (letters + "$", *(letters[:n] for n in range(3, min(8, len(letters)) + 1)))
 
 
@@ -101,8 +102,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
                    terms: tuple[str, ...] = IDENTITY_TERMS, max_rows: int = 12_000, max_signs: int = 400,
                    fairness: float = 10.0) -> ToxicityModel:
     """Fit on a sample of about ``max_rows`` labelled documents, over the ``max_signs``
-    words and beginnings most typical of toxic ones, and the identity terms.  On a tie for
-    the last places the first in the alphabet count."""
+    words and beginnings most typical of toxic ones, and the identity terms.  All that occur
+    in three of the texts or more are compared for this.  On a tie for the last places the
+    first in the alphabet count."""
     marks = labels.where(F.col(toxic).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(toxic).alias("_toxic"))
     part = int(1_000_000 * min(1.0, max_rows / max(1, marks.count()))) + 1
     chosen = F.pmod(F.hash(key), F.lit(1_000_000)) < part
@@ -110,27 +112,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
             .select("text", F.col("_toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("hash"))
             .dropDuplicates(["hash"]).select("text", "toxic")).persist()
 
-    def counted(among: DataFrame, wanted: frozenset | None = None) -> DataFrame:
-        """In how many texts each sign occurs; only ``wanted`` ones, if given."""
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Remembered(lambda word: tuple(s for s in signs_of(word, terms) if wanted is None or s in wanted))
-            seen = Counter()
-            for batch in batches:
-                for own in batch.column(0).to_pylist():
-                    seen.update(set().union(*map(known.__getitem__, set(folded_words(own)))))
-            yield pa.RecordBatch.from_arrays([pa.array([*seen], pa.string()), pa.array([*seen.values()], pa.int64())], names=["sign", "n"])
-
-        return among.select("text").mapInArrow(count, "sign string, n long").groupBy("sign").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In how many texts each sign occurs, by kind of text."""
+        known, seen = Remembered(lambda word: signs_of(word, terms)), Counter()
+        for batch in batches:
+            for own, kind in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                seen.update((sign, kind) for sign in set().union(*map(known.__getitem__, set(folded_words(own)))))
+        yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in seen], pa.string()), pa.array([k for _, k in seen], pa.int32()),
+                                          pa.array([*seen.values()], pa.int64())], names=["sign", "toxic", "n"])
 
     try:
         n, bad = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-        often = counted(rows.where("toxic = 1")).where(F.col("n") >= max(3, bad // 200)).orderBy(F.desc("n"), "sign").limit(50 * max_signs)
-        bad_by_sign = {s: k for s, k in often.collect()}
-        # How far a sign's share of toxic texts lies above that of all texts, in standard errors.
         usual = bad / max(n, 1)
-        excess = {s: (bad_by_sign[s] - usual * k) / (k * usual * (1 - usual) + 1e-6) ** 0.5
-                  for s, k in counted(rows, frozenset(bad_by_sign)).collect()}
-        signs = sorted(excess, key=lambda s: (-excess[s], s))[:max_signs]
+        signs = rows.mapInArrow(count, "sign string, toxic int, n long").groupBy("sign").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("toxic")).alias("bad"))
+        # How far a sign's share of toxic texts lies above that of all texts, in standard errors.
+        excess = (F.col("bad") - usual * F.col("n")) / F.sqrt(F.col("n") * usual * (1 - usual) + 1e-6)
+        signs = [row.sign for row in signs.where("n > 2").orderBy(excess.desc(), "sign").limit(max_signs).collect()]
         columns = {s: i for i, s in enumerate(dict.fromkeys([*(f"{t}$" for t in terms), *signs]))}
 
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

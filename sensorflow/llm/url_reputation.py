@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.session import cut_lineage
+
 #: Verdict and address of each rule; it fits the host, its subdomains, and paths that begin alike.
 RULES = (
     ("allow", "org/"),
@@ -26,6 +28,12 @@ RULES = (
     ("block", "com/de/"),
 )
 LEVELS = ("suffix", "domain", "host")
+#: Common public suffixes of two labels, under which anyone can register a domain.
+TWO_LABEL_SUFFIXES = (
+    "ac.jp", "ac.kr", "ac.nz", "ac.uk", "ac.za", "co.id", "co.il", "co.in", "co.jp", "co.ke", "co.kr", "co.nz", "co.th", "co.uk", "co.za",
+    "com.ar", "com.au", "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.ng", "com.pe", "com.ph", "com.pk", "com.pl", "com.sg",
+    "com.tr", "com.tw", "com.ua", "com.vn", "edu.au", "edu.cn", "gov.au", "gov.br", "gov.cn", "gov.in", "gov.uk", "ne.jp", "net.au", "net.br",
+    "net.cn", "net.nz", "or.jp", "or.kr", "org.au", "org.br", "org.cn", "org.in", "org.nz", "org.tw", "org.uk", "org.za")
 
 
 def url_host(url: Column) -> Column:
@@ -51,10 +59,13 @@ def first_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...] =
     return F.coalesce(*tests, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def host_levels(host: Column) -> dict[str, Column]:
-    """``suffix`` (last label), ``domain`` (last two) and ``host`` itself, which is all three for an IPv4 address."""
-    last = lambda labels: F.when(host.rlike(r"^[0-9.]+(:[0-9]*)?$"), host).otherwise(F.substring_index(host, ".", -labels))
-    return {"suffix": last(1), "domain": last(2), "host": host}
+def host_levels(host: Column, two_label_suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES) -> dict[str, Column]:
+    """``suffix`` (the last label, or the last two if listed), ``domain`` (one label more) and ``host``
+    itself, all without a port; all three are the same for an IPv4 address."""
+    site = F.regexp_replace(host, ":[0-9]*$", "")
+    last = lambda labels: F.substring_index(site, ".", -labels)
+    by_labels = lambda one, two: F.when(site.rlike("^[0-9.]+$"), site).when(last(2).isin(*two_label_suffixes), last(two)).otherwise(last(one))
+    return {"suffix": by_labels(1, 2), "domain": by_labels(2, 3), "host": site}
 
 
 def prior_weight(rows: DataFrame, level: str, parent: list[str], most: float) -> DataFrame:
@@ -76,7 +87,7 @@ def prior_weight(rows: DataFrame, level: str, parent: list[str], most: float) ->
 
 
 def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", most_weight: float = 20.0,
-                    deviations: float = 1.645) -> DataFrame:
+                    deviations: float = 1.645, two_label_suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """One row per ``level`` and labelled ``site`` (a suffix, domain or host): ``labelled`` pages,
     ``expected`` share of bad ones and its lower bound ``low``.
 
@@ -84,8 +95,9 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", m
     as many labelled pages as :func:`prior_weight` finds, ``most_weight`` at most.  ``low`` lies ``deviations`` standard deviations below the
     mean of the posterior beta distribution.
     """
-    counts = (outcomes.where(F.col(bad).isNotNull()).select(*[c.alias(k) for k, c in host_levels(F.col(host)).items()], F.col(bad).alias("bad"))
-              .groupBy(*LEVELS).agg(F.count("*").alias("host_n"), F.sum("bad").alias("host_bad")))
+    levels = host_levels(F.col(host), two_label_suffixes)
+    counts = cut_lineage(outcomes.where(F.col(bad).isNotNull()).select(*[c.alias(k) for k, c in levels.items()], F.col(bad).alias("bad"))
+                         .groupBy(*LEVELS).agg(F.count("*").alias("host_n"), F.sum("bad").alias("host_bad")))
     domains = counts.groupBy("suffix", "domain").agg(F.sum("host_n").alias("domain_n"), F.sum("host_bad").alias("domain_bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_n").alias("suffix_n"), F.sum("domain_bad").alias("suffix_bad"))
     overall = suffixes.agg(F.sum("suffix_n").alias("all_n"), F.sum("suffix_bad").alias("all_bad"))
@@ -108,7 +120,8 @@ def host_reputation(outcomes: DataFrame, host: str = "host", bad: str = "bad", m
 
 
 def judge_urls(pages: DataFrame, reputation: DataFrame, key: str = "page_id", url: str = "url",
-               rules: tuple[tuple[str, str], ...] = RULES, limit: float = 0.5) -> DataFrame:
+               rules: tuple[tuple[str, str], ...] = RULES, limit: float = 0.5,
+               two_label_suffixes: tuple[str, ...] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """``key``, ``host``, ``path``, ``rule``, ``verdict`` and the reputation used for every page:
     that of the nearest ``level`` with labels.
 
@@ -118,7 +131,7 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, key: str = "page_id", ur
     judged = pages.select(F.col(key), host.alias("host"), path.alias("path")).withColumn(
         "found", first_rule(F.col("host"), F.col("path"), rules))
     blocked = F.coalesce(F.col("low") > limit, F.lit(False))
-    levels = host_levels(F.col("host"))
+    levels = host_levels(F.col("host"), two_label_suffixes)
     sites = F.array(*[F.struct(F.lit(n).alias("near"), F.lit(k).alias("level"), levels[k].alias("site")) for n, k in enumerate(LEVELS)])
     nearest = (judged.where("host != ''").select("host").distinct().select("host", F.inline(sites)).join(reputation, ["level", "site"])
                .groupBy("host").agg(F.max(F.struct("near", "level", "labelled", "expected", "low")).alias("r")).select("host", "r.*"))

@@ -14,7 +14,7 @@ from corpus_pipeline import drop_near_duplicates
 from sensorflow.llm.decontamination import find_benchmark_text
 from sensorflow.llm.near_duplicates import group_near_duplicates, groups
 from sensorflow.llm.packing import Rooms, pack, pack_documents
-from sensorflow.llm.quality_model import quality_model_report
+from sensorflow.llm.quality_model import learn_quality, quality_model_report
 from sensorflow.llm.quality_rules import COUNTS, learn_rules, quality_rules_report, text_counts
 from sensorflow.llm.sharding import byte_size, shard_by_bytes
 from sensorflow.llm.toxicity import learn_toxicity, toxicity_report
@@ -186,6 +186,14 @@ def test_hit_passages_are_cut(spark):
     assert dict(found.select("doc_id", "benchmark.rest").collect()) == {1: "Before it. ! After.", 2: None, 3: None}
 
 
+def test_long_passages_are_cut_whatever_their_share(spark):
+    items = [("long", " ".join(f"long{i}" for i in range(40))), ("short", " ".join(f"short{i}" for i in range(20)))]
+    own = " ".join(f"own{i}" for i in range(1000))
+    docs = spark.createDataFrame([(1, f"{own} {items[0][1]}"), (2, f"{own} {items[1][1]}"), (3, f"{items[1][1]} {own} {items[0][1]} end")], "doc_id long, text string")
+    found = find_benchmark_text(docs, spark.createDataFrame(items, "item_id string, text string"), min_percent=7)
+    assert dict(found.select("doc_id", "benchmark.rest").collect()) == {1: f"{own} ", 2: None, 3: f"{items[1][1]} {own}  end"}
+
+
 def test_tightest_room_is_taken():
     rng, rooms, plain = random.Random(6), Rooms(64), []
     for sequence in range(3000):
@@ -198,6 +206,13 @@ def test_tightest_room_is_taken():
             plain.remove(want)
 
 
+def test_ids_of_letters_that_leave_marks_behind(spark):
+    text = "BELEDİYESİ. İ! İstanbul, (İ) i̇. Straße. ŉ."
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = b"".join(r["ids"] for r in pack_documents(docs, VOCABULARY).orderBy("start").collect())
+    assert np.frombuffer(ids, "<u4").tolist() == [*Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_packing_is_a_round_trip(spark, odd_docs):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     want = sorted([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1] for r in odd_docs.collect())
@@ -237,3 +252,28 @@ def test_swapped_terms_keep_the_score(spark):
         first, second = (r[0] for r in neutral.select(model.score(F.col("text"))).collect())
         gaps.append(abs(first - second))
     assert gaps[0] < 0.1 < 0.4 < gaps[1]
+
+
+def test_forms_of_a_term_count_like_the_term(spark):
+    """Made-up sentences in which one group's plural stands mostly in toxic ones."""
+    rng, rows = random.Random(7), []
+    for i in range(1500):
+        toxic = i % 3 == 0
+        group = "lesbians" if rng.random() < (0.8 if toxic else 0.05) else "hindus"
+        rows.append((i, f"{group} came {rng.choice(['zork', 'blarg']) if toxic and rng.random() < 0.8 else 'home'} {rng.randrange(99)}", int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(docs.drop("toxic"), docs.drop("text"))
+    texts = ["lesbians came home", "lesbian came home", "hindus came home", "hindu came home", "refugees came home", "blarg came home"]
+    scores = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(model.score(F.col("text"))).collect()]
+    assert max(scores[:5]) - min(scores[:5]) < 0.1 and scores[5] > 0.5
+
+
+def test_models_of_odd_tables(spark, odd_docs):
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(13)], "doc_id long, quality int, toxic int")
+    for learn in (learn_toxicity, learn_quality):
+        for docs, marks in ((odd_docs, labels), (odd_docs, labels.limit(0)), (odd_docs.limit(0), labels)):
+            scores = [r[0] for r in odd_docs.select(learn(docs, marks).score(F.col("text"))).collect()]
+            assert len(scores) == 14 and all(0 <= s <= 1 for s in scores)
+    none = spark.createDataFrame([], "item_id string, text string")
+    assert [r[0] for r in find_benchmark_text(odd_docs, none).select("benchmark.rest").distinct().collect()] == [None]
+    assert find_benchmark_text(odd_docs.limit(0), none).count() == pack_documents(odd_docs.limit(0), VOCABULARY).count() == 0
