@@ -99,18 +99,20 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def cut_lineage(df):
-    """Checkpoint ``df`` into the shared checkpoint folder when one is set, so
-    branches that read it twice do not recompute it; otherwise return it as is
-    (still correct, only recomputed)."""
+    """Checkpoint ``df`` into the shared checkpoint folder, so that branches that read it twice
+    don't compute it again and a lost executor doesn't change its rows."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        spark.sparkContext.setCheckpointDir(folder.rstrip("/") + "/rdd")
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
     return df.checkpoint(eager=True)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running job has made for itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 ROCKSDB_PROVIDER = DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"]
 
 
