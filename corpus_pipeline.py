@@ -18,7 +18,7 @@ from sensorflow.llm.near_duplicates import group_near_duplicates
 from sensorflow.llm.packing import pack_documents
 from sensorflow.llm.quality_model import held_out, learn_quality
 from sensorflow.llm.quality_rules import learn_rules, text_counts
-from sensorflow.session import checkpoint_root, cut_lineage
+from sensorflow.session import checkpoint_root, cut_lineage, remove_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -75,10 +75,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``; each stage's result is written below the checkpoint folder."""
+    """All stages over ``documents``.
+
+    Each stage's result is written below the checkpoint folder, and removed when the next
+    stage's is complete; only the last one's stays."""
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for nth, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{nth}")
         docs = spark.read.parquet(f"{folder}/{nth}")
+        if nth:
+            remove_folder(spark, f"{folder}/{nth - 1}")
     return docs
