@@ -41,7 +41,7 @@ LONGEST = 4
 #: 64-bit numbers in a bit table: 8 MB.
 TABLE_LONGS = 1 << 20
 #: Words that a task gathers before it passes on its counts.
-WORDS_AT_ONCE = 4_000_000
+WORDS_AT_ONCE = 1_000_000
 
 _ENDS = bytes(0x0A if chr(b) in ".,;:!?\n\v\f\r" else b for b in bytes(range(256)).lower())
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
