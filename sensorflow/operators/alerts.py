@@ -21,7 +21,7 @@ def _ensure_chunks(df: DataFrame, order: str, chunking: Chunking | None) -> tupl
 
 
 def jump_alerts(df: DataFrame, threshold: float = 10.0, key: str = "id", order: str = "seq",
-                value: str = "temperature", chunking: Chunking | None = None) -> DataFrame:
+                value: str = "temperature", chunking: Chunking | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Alert when two consecutive readings of a key differ by ``threshold`` or more.
 
     Readings are taken in ``order`` per ``key``; rows with a null key or value are
@@ -29,7 +29,8 @@ def jump_alerts(df: DataFrame, threshold: float = 10.0, key: str = "id", order:
     covers rises and falls; every reading replaces the stored value.  A NaN
     never alerts, and neither does the reading after it.
 
-    Returns ``order, key, previous, current``: one row per alert.
+    Returns ``order, key, previous, current`` and the ``carry`` columns of the current
+    reading: one row per alert.
     """
     df, chunking = _ensure_chunks(df, order, chunking)
     r = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
@@ -37,7 +38,7 @@ def jump_alerts(df: DataFrame, threshold: float = 10.0, key: str = "id", order:
     prev = F.col("prev_" + value)
     diff = F.abs(F.col(value) - prev)
     alerts = r.where(prev.isNotNull() & ~F.isnan(diff) & (diff >= F.lit(threshold)))
-    return alerts.select(order, key, prev.alias("previous"), F.col(value).alias("current"))
+    return alerts.select(order, key, prev.alias("previous"), F.col(value).alias("current"), *carry)
 
 
 # Alert text of the sustained-rise alert: "sensor <id> temperature rose for <n> s".

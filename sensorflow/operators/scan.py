@@ -5,8 +5,8 @@ naturally a window function partitioned by the key, which puts every row of a
 key on one task.  When one sensor or word holds a third of all rows, that task
 holds a third of the data.
 
-These helpers cut the order column into ranges of one width, as many as the
-table needs for ranges of a given number of rows.  Each result is computed
+These helpers cut the order column into ranges of about a given number of rows,
+however unevenly its values lie.  Each result is computed
 locally per ``(key, range)`` with a window function, and the contribution of
 earlier ranges of the same key is carried in from a summary table with one row
 per ``(key, range)``.  A hot key is therefore spread over all ranges, and only the
@@ -31,17 +31,23 @@ CHUNK_ROWS_CONF = "sensorflow.scan.chunkRows"
 DEFAULT_CHUNK_ROWS = 2_000_000
 
 
+#: Shares of the rows at which ranges may be cut: even steps, and finer ones towards both
+#: ends, so that a few far-off values share a range with few others.
+_TAIL = [2.0 ** -k for k in range(7, 17)]
+CUTS = sorted([*_TAIL, *[k / 64 for k in range(1, 64)], *[1 - share for share in _TAIL]])
+
+
 @dataclass(frozen=True)
 class Chunking:
-    """Ranges of ``width`` of one order column, counted from ``start``.
+    """Ranges of one order column.
 
-    The range is a non-decreasing function of the order value, so every row of
-    an earlier range precedes every row of a later one.
+    ``parts`` are stretches of the column: where each starts, the width of its ranges and the
+    number of its first range.  The range is a non-decreasing function of the order value, so
+    every row of an earlier range precedes every row of a later one.
     """
 
     order_col: str
-    start: float = 0.0
-    width: float = 1.0
+    parts: tuple[tuple[float, float, int], ...] = ((0.0, 1.0, 0),)
 
     def part(self, keys: list[str]) -> list[str]:
         """Partition columns for per-key work: the keys and the range."""
@@ -49,18 +55,38 @@ class Chunking:
 
     @staticmethod
     def plan(df: DataFrame, order_col: str, rows_per_chunk: int | None = None) -> "Chunking":
-        """Choose the width in one pass over the order column (Parquet reads only that)."""
-        rows = rows_per_chunk or int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
+        """Choose the ranges in one pass over the order column (Parquet reads only that).
+
+        The pass finds quantiles of the column.  A stretch between two of them holds at
+        least the rows of one range, and is cut into ranges of one width if it holds more.
+        """
+        rows = max(rows_per_chunk or int(df.sparkSession.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS))), 1)
         x = F.nanvl(F.col(order_col).cast("double"), F.lit(None).cast("double"))
-        n, low, high = df.agg(F.count(x), F.min(x), F.max(x)).first()
+        n, low, high, cuts = df.agg(F.count(x), F.min(x), F.max(x), F.percentile_approx(x, CUTS, 100_000)).first()
         if not n:
             return Chunking(order_col)
-        ranges = -(-n // max(rows, 1))
-        return Chunking(order_col, low, max((high - low) / ranges, 1e-6) * (1 + 1e-9))
+        parts, start, below, first = [], low, 0.0, 0
+        for share, cut in [*zip(CUTS, cuts), (1.0, high)]:
+            last = share == 1.0
+            if not last and (cut <= start or (share - below) * n < rows or (1 - share) * n < rows):
+                continue
+            ranges = max(round((share - below) * n / rows), 1)
+            parts.append((start, max((cut - start) / ranges, 1e-6) * (1 + 1e-9), first))
+            start, below, first = cut, share, first + ranges
+        return Chunking(order_col, tuple(parts))
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the column ``_chunk``."""
-        return df.withColumn(CHUNK, F.floor((F.col(self.order_col).cast("double") - self.start) / self.width))
+        x = F.col(self.order_col).cast("double")
+
+        def search(parts: tuple[tuple[float, float, int], ...]) -> Column:
+            if len(parts) == 1:
+                start, width, first = parts[0]
+                return F.floor((x - start) / width) + first
+            middle = len(parts) // 2
+            return F.when(x < parts[middle][0], search(parts[:middle])).otherwise(search(parts[middle:]))
+
+        return df.withColumn(CHUNK, search(self.parts))
 
 
 def chunked(df: DataFrame, order_col: str, rows_per_chunk: int | None = None,
@@ -70,14 +96,14 @@ def chunked(df: DataFrame, order_col: str, rows_per_chunk: int | None = None,
     return chunking.apply(df), chunking
 
 
-def cluster_distinct(df: DataFrame, keys: list[str], unique: list[str], chunking: Chunking) -> DataFrame:
-    """Hash-partition by the keys and chunk and drop rows repeating ``unique``.
+def cluster_distinct(df: DataFrame, keys: list[str], chunking: Chunking) -> DataFrame:
+    """Hash-partition by the keys and chunk and drop repeated rows.
 
     Copies of a row share its key and chunk, so deduplicating inside that
     partitioning costs no second shuffle, and the windows that follow reuse it.
+    Copies agree in every column, so rows are compared whole, without a sort.
     """
-    part = chunking.part(keys)
-    return df.repartition(*part).dropDuplicates([*part, *unique])
+    return df.repartition(*chunking.part(keys)).distinct()
 
 
 def keyed_running_sums(df: DataFrame, keys: list[str], order: list[str | Column],

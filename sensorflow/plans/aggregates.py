@@ -72,7 +72,7 @@ def running_shard_count(spark: SparkSession, folder: str, shards: int = 1) -> Da
     chunking = Chunking.plan(raw, "seq")
     shard = F.pmod(F.xxhash64("seq"), F.lit(shards)).cast("int") if shards > 1 else F.lit(0)
     df = chunking.apply(raw.select("seq")).withColumn("_shard", shard)
-    df = cluster_distinct(df, ["_shard"], ["seq"], chunking)
+    df = cluster_distinct(df, ["_shard"], chunking)
     out = keyed_running_sums(df, ["_shard"], ["seq"], {"running_count": F.lit(1)}, chunking)
     return out.select("seq", F.col("running_count").cast("bigint").alias("running_count"))
 

@@ -81,8 +81,7 @@ def sensor_alerts_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     chunking = Chunking.plan(raw, "published_at")
     order = ["published_at", "topic_partition", "log_offset"]
     # Parsed once, then read by both alert branches.
-    good = cut_lineage(cluster_distinct(chunking.apply(good), ["id"], ["topic_partition", "log_offset"],
-                                        chunking))
+    good = cut_lineage(cluster_distinct(chunking.apply(good), ["id"], chunking))
     jumps = alerts.jump_alerts(
         good.withColumn("_o", F.struct(*order)), threshold=10.0, order="_o", chunking=chunking)
     jumps = jumps.select(F.lit("jump").alias("alert_type"), F.col("_o.topic_partition").alias("topic_partition"),

@@ -35,5 +35,5 @@ def keyed_readings(spark: SparkSession, folder: str, cols: list[str],
     df = raw.select(*dict.fromkeys([order, key, *cols]))
     for c in require:
         df = df.where(F.col(c).isNotNull())
-    df = cluster_distinct(chunking.apply(df), [key], [order], chunking)
+    df = cluster_distinct(chunking.apply(df), [key], chunking)
     return df, chunking

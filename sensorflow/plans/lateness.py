@@ -18,7 +18,7 @@ SELECT seq, 1000 * max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING A
 FROM {_VALID}
 """
 WATERMARK_ASCENDING_SQL = WATERMARK_BOUNDED_SQL.replace("- 2000", "- 1")
-_STATUS = f"""
+READING_STATUS_SQL = f"""
 SELECT seq, id, ts, temperature, ts // 15 * 15 AS ws,
        max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm
 FROM {_VALID}
@@ -27,10 +27,10 @@ ALLOWED_LATENESS_STATUS_SQL = f"""
 SELECT seq, id, to_timestamp(ws) AS window_start,
        CASE WHEN wm IS NULL OR wm < ws + 15 THEN 'on_time' WHEN wm < ws + 75 THEN 'late_ok' ELSE 'too_late' END
          AS status
-FROM ({_STATUS})
+FROM ({READING_STATUS_SQL})
 """
 LATE_SIDE_OUTPUT_SQL = f"""
-SELECT seq, id, ts, temperature FROM ({_STATUS}) WHERE wm >= ws + 75
+SELECT seq, id, ts, temperature FROM ({READING_STATUS_SQL}) WHERE wm >= ws + 75
 """
 PROCESSING_TIME_TIMER_SQL = """
 SELECT DISTINCT id, make_timestamp((epoch_us(arrival) // 1000) * 1000 + 1000000) AS fire_at
@@ -46,7 +46,7 @@ def _ordered(spark: SparkSession, folder: str, cols: list[str]):
     raw = tables.readings(spark, folder)
     chunking = Chunking.plan(raw, "seq")
     df = raw.select("seq", "id", "ts", *cols).where(F.col("id").isNotNull() & F.col("ts").isNotNull())
-    return cluster_distinct(chunking.apply(df), [], ["seq"], chunking), chunking
+    return cluster_distinct(chunking.apply(df), [], chunking), chunking
 
 
 def watermark_bounded(spark: SparkSession, folder: str, delay_ms: int = 2000) -> DataFrame:

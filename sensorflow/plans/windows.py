@@ -133,7 +133,7 @@ def session_count(spark: SparkSession, folder: str, gap_seconds: int = 60) -> Da
     raw = tables.readings(spark, folder)
     chunking = Chunking.plan(raw, "arrival")
     df = raw.select("seq", "id", "arrival").where(F.col("id").isNotNull())
-    df = cluster_distinct(chunking.apply(df), ["id"], ["seq"], chunking)
+    df = cluster_distinct(chunking.apply(df), ["id"], chunking)
     return windows.sessions(df, chunking, "arrival", gap_seconds, order=("seq",))
 
 
@@ -141,7 +141,7 @@ def _over_rows_input(spark: SparkSession, folder: str):
     raw = tables.readings(spark, folder)
     chunking = Chunking.plan(raw, "ts")
     df = raw.select("seq", "id", "ts", "temperature").where(F.col("id").isNotNull() & F.col("ts").isNotNull())
-    return cluster_distinct(chunking.apply(df), ["id"], ["seq"], chunking), chunking
+    return cluster_distinct(chunking.apply(df), ["id"], chunking), chunking
 
 
 def table_over_rows(spark: SparkSession, folder: str) -> DataFrame:
