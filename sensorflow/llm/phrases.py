@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,20 +39,23 @@ from sensorflow.session import cut_lineage
 LONGEST = 4
 #: 64-bit numbers in a bit table: 8 MB.
 TABLE_LONGS = 1 << 20
-#: Words that a task gathers before it passes on its counts.
-WORDS_AT_ONCE = 1_000_000
+#: Bytes of text that a task gathers before it passes on its counts.
+BYTES_AT_ONCE = 8_000_000
 
-_ENDS = bytes(0x0A if chr(b) in ".,;:!?\n\v\f\r" else b for b in bytes(range(256)).lower())
+#: Stands for punctuation marks and line ends, which end a piece; no UTF-8 text has this byte.
+_END = b"\xff"
+_ENDS = bytes(_END[0] if chr(b) in ".,;:!?\n\v\f\r" else b for b in bytes(range(256)).lower())
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
-def pieces(text: str | None) -> list[list[bytes]]:
-    """The words between punctuation marks or line ends, A-Z lower-cased."""
-    return [piece.split() for piece in text.encode().translate(_ENDS).split(b"\n")] if text else []
+def marked_text(text: str) -> bytes:
+    """The text with A-Z lower-cased, and each end of a piece as a word of its own."""
+    return text.encode().translate(_ENDS).replace(_END, b" \xff ") + b" \xff"
 
 
-def word_number(lang: str, word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word, xxhash.xxh3_64_intdigest(lang.encode()))
+def word_numbers(lang: str, words: list[bytes]) -> np.ndarray:
+    seed = xxhash.xxh3_64_intdigest(lang.encode())
+    return np.fromiter((xxhash.xxh3_64_intdigest(word, seed) for word in words), np.uint64, len(words))
 
 
 def joined(numbers: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -73,7 +75,7 @@ def bit_table(phrases: DataFrame) -> np.ndarray:
         for batch in batches:
             found = np.zeros(batch.num_rows, np.uint64)
             for row, (lang, phrase) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                words = np.array([word_number(lang, w.encode()) for w in phrase.split(" ")], np.uint64)
+                words = word_numbers(lang, phrase.encode().split(b" "))
                 number = words[:1]
                 for at in range(1, len(words)):
                     number = joined(number, words[at:at + 1])
@@ -88,61 +90,44 @@ def bit_table(phrases: DataFrame) -> np.ndarray:
     return table
 
 
-class Occurrences:
-    """Words of many texts in a row, each with a number by language and word."""
-
-    def __init__(self):
-        following = count()
-        self.known: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(following.__next__))
-        self.ids, self.left, self.size = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-
-    def add(self, lang: str, words: list[bytes], lengths: list[int]) -> None:
-        self.ids.append(np.fromiter(map(self.known[lang].__getitem__, words), np.int64, len(words)))
-        self.left.append(np.repeat(np.cumsum(lengths), lengths) - np.arange(len(words)))
-        self.size += len(words)
-
-    def counts(self, sizes: tuple[int, ...], frequent: np.ndarray | None, open_: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        """``lang``, ``phrase``, ``size`` and ``a`` of the phrases that may matter.
-
-        ``frequent`` holds the frequent words (or pairs, for phrases of three and more), ``open_``
-        the phrases to be extended by a word at either end.
-        """
-        ids, left = np.concatenate(self.ids), np.concatenate(self.left)
-        names = [(lang, word, number) for lang, words in self.known.items() for word, number in words.items()]
-        langs = pa.array([lang for lang, _, _ in names], pa.string())
-        words = pa.array([word for _, word, _ in names], pa.binary()).cast(pa.string())
-        place = np.zeros(len(names), np.int64)
-        place[[number for _, _, number in names]] = np.arange(len(names))
-        ids = place[ids]
-        if sizes != (1,):
-            one = np.array([word_number(lang, word) for lang, word, _ in names], np.uint64)[ids]
-            common = is_set(frequent, one) if sizes == (2,) else is_set(frequent, joined(one[:-1], one[1:]))
-        for size in sizes:
-            if size == 1:
-                at = np.arange(len(ids))
-            else:
-                n = max(len(ids) - size + 1, 0)
-                fits = left[:n] >= size
-                for k in range(len(common) - n + 1):
-                    fits &= common[k:k + n]
-                if open_ is not None:
-                    shorter = one
-                    for k in range(1, size - 1):
-                        shorter = joined(shorter[:-1], one[k:])
-                    extended = is_set(open_, shorter)
-                    fits &= extended[:n] | extended[1:n + 1]
-                at = np.flatnonzero(fits)
-            firsts, times = _distinct([ids[at + k] for k in range(size)])
-            rows = at[firsts]
-            parts = [words.take(pa.array(ids[rows + k])) for k in range(size)]
-            phrase = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
-            yield pa.RecordBatch.from_arrays([langs.take(pa.array(ids[rows])), phrase, pa.array(np.full(len(rows), size, np.int32)),
-                                              pa.array(times.astype(np.int64))], names=["lang", "phrase", "size", "a"])
+def count_in_texts(lang: str, texts: list[bytes], sizes: tuple[int, ...], frequent: np.ndarray | None,
+                   open_: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """``lang``, ``phrase``, ``size`` and ``a`` of the phrases in marked texts that may matter.
+
+    ``frequent`` holds the frequent words (or pairs, for phrases of three and more), ``open_``
+    the phrases to be extended by a word at either end.
+    """
+    coded = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string())).flatten()
+    coded = coded.filter(pc.greater(pc.binary_length(coded), 0)).dictionary_encode()
+    ids, names = coded.indices.to_numpy(), coded.dictionary.view(pa.binary()).to_pylist()
+    ends = np.flatnonzero(ids == names.index(_END))
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(ids))  # words up to the end of the piece
+    if sizes != (1,):
+        one = word_numbers(lang, names)[ids]
+        common = is_set(frequent, one) if sizes == (2,) else is_set(frequent, joined(one[:-1], one[1:]))
+    for size in sizes:
+        n = max(len(ids) - size + 1, 0)
+        fits = left[:n] >= size
+        if size > 1:
+            for k in range(len(common) - n + 1):
+                fits &= common[k:k + n]
+        if open_ is not None:
+            shorter = one
+            for k in range(1, size - 1):
+                shorter = joined(shorter[:-1], one[k:])
+            extended = is_set(open_, shorter)
+            fits &= extended[:n] | extended[1:n + 1]
+        at = np.flatnonzero(fits)
+        firsts, times = _distinct([ids[at + k] for k in range(size)])
+        parts = [coded.dictionary.take(pa.array(ids[at[firsts] + k])) for k in range(size)]
+        phrase = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(firsts), pa.string()), phrase, pa.array(np.full(len(firsts), size, np.int32)),
+                                          pa.array(times.astype(np.int64))], names=["lang", "phrase", "size", "a"])
 
 
 def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct row and how often it occurs."""
-    group = columns[0]
+    group = columns[0].astype(np.int64)
     for column in columns[1:]:
         _, group = np.unique(group, return_inverse=True)
         group = group * (int(column.max(initial=0)) + 1) + column
@@ -156,23 +141,22 @@ def count_phrases(docs: DataFrame, sizes: tuple[int, ...], min_count: int, frequ
     tables = docs.sparkSession.sparkContext.broadcast((frequent, open_))  # two bit tables at most
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Occurrences()
+        waiting, held = defaultdict(list), 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, texts in waiting.items():
+                yield from count_in_texts(lang, texts, sizes, *tables.value)
+
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words, lengths = [], []
-                for piece in pieces(text.as_py()):
-                    words += piece
-                    lengths.append(len(piece))
-                    if len(words) >= WORDS_AT_ONCE:
-                        found.add(lang, words, lengths)
-                        yield from found.counts(sizes, *tables.value)
-                        found, words, lengths = Occurrences(), [], []
-                found.add(lang, words, lengths)
-                if found.size >= WORDS_AT_ONCE:
-                    yield from found.counts(sizes, *tables.value)
-                    found = Occurrences()
-        if found.size:
-            yield from found.counts(sizes, *tables.value)
+                text = text.as_py()
+                if text:
+                    waiting[lang].append(marked_text(text))
+                    held += len(text)
+                if held >= BYTES_AT_ONCE:
+                    yield from counted()
+                    waiting, held = defaultdict(list), 0
+        yield from counted()
 
     counted = docs.mapInArrow(read, "lang string, phrase string, size int, a long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
