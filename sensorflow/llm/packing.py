@@ -94,7 +94,7 @@ def word_encoder(vocabulary: str) -> Remembered:
     longest, as they take the most time."""
     tokenizer = Tokenizer.from_str(vocabulary)
     encode = lambda word: np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-    letters = Remembered(encode, 40_000_000)
+    letters = Remembered(encode, 76_000_000)
 
     def by_parts(word: bytes) -> bytes:
         core = word.rstrip(_MARKS).lower()
@@ -102,7 +102,7 @@ def word_encoder(vocabulary: str) -> Remembered:
             return encode(word)
         return letters[core] + (whole[word[len(core):]] if len(core) < len(word) else b"")
 
-    whole = Remembered(by_parts, 12_000_000)
+    whole = Remembered(by_parts, 28_000_000)
     return whole
 
 
