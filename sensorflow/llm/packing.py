@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -93,16 +94,20 @@ def word_encoder(vocabulary: str) -> Remembered:
     separates, and split words from the marks behind them.  Letters alone are remembered
     longest, as they take the most time."""
     tokenizer = Tokenizer.from_str(vocabulary)
-    encode = lambda word: np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-    letters = Remembered(encode, 76_000_000)
+
+    def encode(word: bytes) -> bytes:
+        ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return pack_ids(f"<{len(ids)}I", *ids)
+
+    letters = Remembered(encode, 100_000_000)
 
     def by_parts(word: bytes) -> bytes:
         core = word.rstrip(_MARKS).lower()
-        if not core.decode().lower().isalpha():  # some letters leave a mark behind when lower-cased
+        if not (core.isalpha() or core.decode().lower().isalpha()):  # some letters leave a mark behind when lower-cased
             return encode(word)
         return letters[core] + (whole[word[len(core):]] if len(core) < len(word) else b"")
 
-    whole = Remembered(by_parts, 28_000_000)
+    whole = Remembered(by_parts, 36_000_000)
     return whole
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from sys import getsizeof
-
 import numpy as np
 import xxhash
 
@@ -32,13 +30,12 @@ class Remembered(dict):
 
     def __missing__(self, word: bytes):
         value = self.make(word)
-        size = getsizeof(word) + getsizeof(value) + 100
-        if self.held + size > self.limit:
+        size = 200 + 5 * len(word)  # about what entry, word and value take
+        self.held += size
+        if self.held > self.limit:
             self.clear()
-            self.held = 0
-        if size <= self.limit:
-            self[word] = value
-            self.held += size
+            self.held = size
+        self[word] = value
         return value
 
 
