@@ -7,7 +7,7 @@ per sensor in the query checkpoint and give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.scan import CHUNK, Chunking, keyed_previous, keyed_running_sums
@@ -20,6 +20,12 @@ def _ensure_chunks(df: DataFrame, order: str, chunking: Chunking | None) -> tupl
     return chunking.apply(df), chunking
 
 
+def is_jump(value: Column, previous: Column, threshold: float) -> Column:
+    """Whether two values differ by ``threshold`` or more; false next to a NaN or null."""
+    diff = F.abs(value - previous)
+    return F.coalesce(~F.isnan(diff) & (diff >= F.lit(threshold)), F.lit(False))
+
+
 def jump_alerts(df: DataFrame, threshold: float = 10.0, key: str = "id", order: str = "seq",
                 value: str = "temperature", chunking: Chunking | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Alert when two consecutive readings of a key differ by ``threshold`` or more.
@@ -36,8 +42,7 @@ def jump_alerts(df: DataFrame, threshold: float = 10.0, key: str = "id", order:
     r = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     r = keyed_previous(r, [key], [order], [value], chunking)
     prev = F.col("prev_" + value)
-    diff = F.abs(F.col(value) - prev)
-    alerts = r.where(prev.isNotNull() & ~F.isnan(diff) & (diff >= F.lit(threshold)))
+    alerts = r.where(is_jump(F.col(value), prev, threshold))
     return alerts.select(order, key, prev.alias("previous"), F.col(value).alias("current"), *carry)
 
 
@@ -54,7 +59,7 @@ def rise_message(key: str, interval_s: int):
 def rise_alerts(df: DataFrame, interval_s: int = 10, key: str = "id", order: tuple[str, ...] = ("seq",),
                 clock: str = "arrival", value: str = "temperature",
                 initial: float = SMALLEST_POSITIVE_DOUBLE, carry: tuple[str, ...] = (),
-                chunking: Chunking | None = None) -> DataFrame:
+                chunking: Chunking | None = None, earlier: str | None = None) -> DataFrame:
     """Alert when a key's value rises and shows no flat or falling reading for
     ``interval_s`` seconds of ``clock``.
 
@@ -69,8 +74,12 @@ def rise_alerts(df: DataFrame, interval_s: int = 10, key: str = "id", order: tup
     each key's readings into runs that end at a fall, and fold each run's
     rising clocks into the chain of deadlines with ``F.aggregate``.
 
+    Rows of earlier batches may come first.  For them the column ``earlier`` says whether
+    they set a timer that is still pending, and they do nothing else; it is null for new rows.
+
     Returns ``key, fired_at, message`` and the ``carry`` columns of the reading
-    that set the timer.
+    that set the timer; with ``earlier`` also ``pending``: true if nothing in ``df`` has fired the
+    timer yet, so that later rows may still cancel it.
     """
     df, chunking = _ensure_chunks(df, order[0], chunking)
     r = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
@@ -78,6 +87,8 @@ def rise_alerts(df: DataFrame, interval_s: int = 10, key: str = "id", order: tup
     v = F.col(value)
     prev = F.coalesce(F.col("prev_" + value), F.lit(initial))
     kind = F.when(F.isnan(v) | F.isnan(prev), F.lit(0)).when(v > prev, F.lit(1)).otherwise(F.lit(-1))
+    if earlier is not None:
+        kind = F.coalesce(F.col(earlier).cast("int"), kind)
     r = r.withColumn("_kind", kind)
     r = keyed_running_sums(r, [key], list(order), {"_falls": F.when(F.col("_kind") == -1, F.lit(1))},
                            chunking)
@@ -108,7 +119,9 @@ def rise_alerts(df: DataFrame, interval_s: int = 10, key: str = "id", order: tup
     pending_fires = F.col("s.due").isNotNull() & (F.col("fall_us").isNull() | (F.col("fall_us") >= F.col("s.due")))
     all_fired = F.when(pending_fires, F.concat(F.col("s.out"), F.array(
         F.struct(F.col("s.due").alias("due"), F.col("s.setter").alias("setter"))))).otherwise(F.col("s.out"))
-    out = folded.select(key, F.explode(all_fired).alias("f"))
+    pending = F.col("fall_us").isNull() & (F.col("f.due") == F.col("s.due"))
+    out = folded.select(key, "fall_us", "s", F.explode(all_fired).alias("f"))
     return out.select(key, F.timestamp_micros(F.col("f.due")).alias("fired_at"),
                       rise_message(key, interval_s).alias("message"),
-                      *[F.col(f"f.setter.{x}").alias(x) for x in carry])
+                      *[F.col(f"f.setter.{x}").alias(x) for x in carry],
+                      *([] if earlier is None else [F.coalesce(pending, F.lit(False)).alias("pending")]))

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.operators.scan import Chunking, global_running_max
+from sensorflow.operators.scan import Chunking, chunked, global_running_max, keyed_running_sums
+from sensorflow.session import cut_lineage
 
 ON_TIME = "on_time"
 LATE_OK = "late_ok"
@@ -56,6 +57,33 @@ def classify(m: DataFrame, size_s: int = 15, delay_s: int = 2, lateness_s: int =
     return m.withColumn("_wstart", start.cast("bigint")).withColumn("_wm", wm).withColumn("status", status)
 
 
+def losses_by_delay(df: DataFrame, chunking: Chunking, size_s: int = 10, key: str = "id", order: str = "seq", ts: str = "ts") -> DataFrame:
+    """What a stream with tumbling windows loses at every delay of its watermark.
+
+    A row is dropped when its window ends at or below the watermark, so each row has a
+    shortest delay that keeps it.  Rows are counted by this delay, and windows by those of
+    their first and last row to be kept; the losses are sums over all longer delays.
+
+    Returns a row for delay 0 and one for each delay that keeps more rows than the one before:
+    ``delay_s``, ``dropped_readings``, ``incomplete_windows`` (those that lack a row) and
+    ``lost_windows`` (those that have none left).
+    """
+    start = F.col(ts) - F.pmod(F.col(ts), F.lit(size_s))
+    needed = F.greatest(F.col("_max_ts_before") - start - F.lit(size_s) + 1, F.lit(0).cast("bigint"))
+    rows = with_max_before(df, chunking, order, ts).groupBy(key, start.alias("_wstart"), F.coalesce(needed, F.lit(0)).alias("delay_s"))
+    rows = cut_lineage(rows.agg(F.count("*").alias("n")))
+    none = F.lit(0).cast("bigint")
+    windows = rows.groupBy(key, "_wstart").agg(F.max("delay_s").alias("all"), F.min("delay_s").alias("any"))
+    counts = (rows.select("delay_s", "n", none.alias("part"), none.alias("whole"))
+              .union(windows.groupBy("all").count().select("all", none, "count", none))
+              .union(windows.groupBy("any").count().select("any", none, none, "count"))
+              .groupBy((-F.col("delay_s")).alias("_longest_first")).agg(*[F.sum(c).alias(c) for c in ("n", "part", "whole")]))
+    ranged, ranges = chunked(cut_lineage(counts), "_longest_first")
+    sums = {"dropped_readings": F.col("n"), "incomplete_windows": F.col("part"), "lost_windows": F.col("whole")}
+    summed = keyed_running_sums(ranged, [], ["_longest_first"], sums, ranges, before="_beyond")
+    return summed.select((-F.col("_longest_first")).alias("delay_s"), *[F.col(f"{c}_beyond").cast("bigint").alias(c) for c in sums])
+
+
 def window_rows(status_df: DataFrame, opened: DataFrame | None = None, key: str = "id", order: str = "seq",
                 ts: str = "ts", value: str = "temperature") -> DataFrame:
     """The accepted rows with a value, and what their windows hold by then.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import alerts
-from sensorflow.operators.scan import Chunking, cluster_distinct
+from sensorflow.operators.scan import Chunking, cluster_distinct, keyed_previous
 from sensorflow.plans.common import keyed_readings
 from sensorflow.session import cut_lineage
 from sensorflow.sources import tables
@@ -33,6 +33,42 @@ def temperature_jump_alert(spark: SparkSession, folder: str, threshold: float =
     return alerts.jump_alerts(df, threshold=threshold, chunking=chunking)
 
 
+AUDIT_JUMP_ALERTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq, id, ts, temperature AS current FROM sensor_readings WHERE id IS NOT NULL AND temperature IS NOT NULL
+), s AS (
+  SELECT *, lag(current) OVER (PARTITION BY id ORDER BY seq) AS previous_seen FROM r
+), t AS (
+  SELECT seq, lag(current) OVER (PARTITION BY id ORDER BY ts, seq) AS previous_true FROM r WHERE ts IS NOT NULL
+), j AS (
+  SELECT *, coalesce(NOT isnan(current - previous_seen) AND abs(current - previous_seen) >= 10, false) AS raised,
+         coalesce(NOT isnan(current - previous_true) AND abs(current - previous_true) >= 10, false) AS jumped
+  FROM s LEFT JOIN t USING (seq)
+)
+SELECT seq, id, CASE WHEN raised THEN 'false_alert' ELSE 'missed' END AS verdict, current, previous_seen, previous_true
+FROM j WHERE raised <> jumped
+"""
+
+
+def audit_jump_alerts(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
+    """The jump alerts that readings in the wrong order made wrong.
+
+    Alerts compare a reading with the one that arrived before it.  Here it is also compared
+    with the one measured before it.  ``false_alert``: only the first comparison shows a jump;
+    ``missed``: only the second does.  A reading without a time has no place in the second.
+    """
+    rows, ranges = keyed_readings(spark, folder, ["ts", "temperature"], require=("id", "temperature"))
+    seen = cut_lineage(keyed_previous(rows, ["id"], ["seq"], ["temperature"], ranges).select(
+        "seq", "id", "ts", F.col("temperature").alias("current"), F.col("prev_temperature").alias("previous_seen")))
+    timed = seen.where("ts is not null")
+    ranges = Chunking.plan(timed, "ts")
+    timed = keyed_previous(ranges.apply(timed), ["id"], ["ts", "seq"], ["current"], ranges, prefix="true_")
+    both = timed.withColumnRenamed("true_current", "previous_true").unionByName(seen.where("ts is null"), allowMissingColumns=True)
+    raised, jumped = [alerts.is_jump(F.col("current"), F.col(c), threshold) for c in ("previous_seen", "previous_true")]
+    verdict = F.when(raised, "false_alert").otherwise("missed").alias("verdict")
+    return both.where(raised != jumped).select("seq", "id", verdict, "current", "previous_seen", "previous_true")
+
+
 # Reference SQL (DuckDB): the rise alert as a per-sensor recursive state machine.
 SUSTAINED_RISE_ALERT_SQL = """
 WITH RECURSIVE r AS (

@@ -32,6 +32,15 @@ FROM ({READING_STATUS_SQL})
 LATE_SIDE_OUTPUT_SQL = f"""
 SELECT seq, id, ts, temperature FROM ({READING_STATUS_SQL}) WHERE wm >= ws + 75
 """
+WATERMARK_DELAY_CHOICE_SQL = f"""
+WITH m AS (SELECT id, ts // 10 AS w, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - (ts // 10 * 10 + 10) AS behind
+           FROM {_VALID}),
+d AS (SELECT 0 AS delay_s FROM m UNION SELECT behind + 1 FROM m WHERE behind >= 0),
+w AS (SELECT delay_s, id, w, count(*) AS readings, count(*) FILTER (WHERE behind >= delay_s) AS dropped FROM d, m GROUP BY ALL)
+SELECT CAST(delay_s AS BIGINT) AS delay_s, CAST(sum(dropped) AS BIGINT) AS dropped_readings, count(*) FILTER (WHERE dropped > 0) AS incomplete_windows,
+       count(*) FILTER (WHERE dropped = readings) AS lost_windows
+FROM w GROUP BY delay_s
+"""
 PROCESSING_TIME_TIMER_SQL = """
 SELECT DISTINCT id, make_timestamp((epoch_us(arrival) // 1000) * 1000 + 1000000) AS fire_at
 FROM sensor_readings WHERE id IS NOT NULL
@@ -77,6 +86,12 @@ def late_side_output(spark: SparkSession, folder: str) -> DataFrame:
     return s.where(F.col("status") == lateness.TOO_LATE).select("seq", "id", "ts", "temperature")
 
 
+def watermark_delay_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """How many readings and 10 s windows the stream loses at every delay of its watermark,
+    to choose the shortest delay whose losses are acceptable."""
+    return lateness.losses_by_delay(*_ordered(spark, folder, []))
+
+
 def event_time_min_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest reading per sensor per 15 s window, re-fired for accepted late readings.
 

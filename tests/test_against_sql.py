@@ -10,6 +10,7 @@ from tests.conftest import sf_dir
 CASES = [
     (alerts.temperature_jump_alert, alerts.TEMPERATURE_JUMP_ALERT_SQL),
     (alerts.sustained_rise_alert, alerts.SUSTAINED_RISE_ALERT_SQL),
+    (alerts.audit_jump_alerts, alerts.AUDIT_JUMP_ALERTS_SQL),
     (text.tokenize_words, text.TOKENIZE_WORDS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.running_word_count, text.RUNNING_WORD_COUNT_SQL),
@@ -23,6 +24,7 @@ CASES = [
     (lateness.watermark_bounded, lateness.WATERMARK_BOUNDED_SQL),
     (lateness.watermark_ascending, lateness.WATERMARK_ASCENDING_SQL),
     (lateness.allowed_lateness_status, lateness.ALLOWED_LATENESS_STATUS_SQL),
+    (lateness.watermark_delay_choice, lateness.WATERMARK_DELAY_CHOICE_SQL),
     (lateness.late_side_output, lateness.LATE_SIDE_OUTPUT_SQL),
     (topic.line_lengths, topic.LINE_LENGTHS_SQL),
     (topic.line_fields, topic.LINE_FIELDS_SQL),
@@ -60,7 +62,7 @@ def test_matches_sql(spark, job, sql):
     assert_same_rows(job(spark, folder), folder, sql)
 
 
-CHUNKED = {"temperature_jump_alert", "sustained_rise_alert", "running_word_count", "retract_changelog",
+CHUNKED = {"temperature_jump_alert", "audit_jump_alerts", "watermark_delay_choice", "sustained_rise_alert", "running_word_count", "retract_changelog",
            "running_shard_count", "running_keyed_count", "watermark_bounded", "allowed_lateness_status",
            "table_over_rows", "sql_over_rows", "sliding_count_avg", "session_count"}
 
