@@ -9,13 +9,15 @@ and give the same rows as their batch forms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.functions import parsing
 from sensorflow.operators.text import tokenize
-from sensorflow.session import require_rocksdb_state
+from sensorflow.session import remove_folder, require_rocksdb_state
 from sensorflow.streaming import processors
 
 
@@ -59,16 +61,6 @@ def word_totals(lines: DataFrame) -> DataFrame:
     return tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def jump_alerts(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Jump alerts per sensor: ``seq, id, previous, current``."""
-    require_rocksdb_state(readings.sparkSession)
-    r = readings.where(F.col("id").isNotNull() & F.col("temperature").isNotNull()) \
-        .select("seq", "id", "temperature")
-    return r.groupBy("id").transformWithStateInPandas(
-        processors.JumpAlert(threshold), "seq bigint, id string, previous double, current double",
-        "append", "None")
-
-
 def retract_changelog(readings: DataFrame) -> DataFrame:
     """Retract changelog of per-sensor count and mean."""
     require_rocksdb_state(readings.sparkSession)
@@ -187,3 +179,12 @@ def updates_writer(path: str):
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return handle
+
+
+def forget_versions(spark: SparkSession, saved: set[int], batch_id: int, folders: Callable[[int], list[str]]) -> None:
+    """Remove what this run saved two batches ago: only that of the batch before can be needed again."""
+    saved.add(batch_id)
+    if batch_id - 2 in saved:
+        saved.remove(batch_id - 2)
+        for folder in folders(batch_id - 2):
+            remove_folder(spark, folder)

@@ -45,36 +45,6 @@ def _mean(n: int, total: float, has_nan: bool) -> tuple[float | None, bool]:
     return total / n, False
 
 
-class JumpAlert(StatefulProcessor):
-    """Alert when consecutive values of a key differ by ``threshold`` or more."""
-
-    def __init__(self, threshold: float = 10.0):
-        self.threshold = threshold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("last", "prev double, prev_nan boolean, last_seq bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        saved = self.state.get()
-        prev = (float("nan") if saved[1] else saved[0]) if saved else None
-        pdf = _rows(rows, ["seq"], (saved[2],) if saved else None)
-        out = []
-        for seq, t in zip(pdf["seq"], pdf["temperature"]):
-            if prev is not None:
-                d = abs(t - prev)
-                if not math.isnan(d) and d >= self.threshold:
-                    out.append((int(seq), key[0], prev, float(t)))
-            prev = float(t)
-        if len(pdf):
-            nan = math.isnan(prev)
-            self.state.update((0.0 if nan else prev, nan, int(pdf["seq"].iloc[-1])))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "id", "previous", "current"])
-
-    def close(self) -> None:
-        pass
-
-
 class RetractChangelog(StatefulProcessor):
     """Per row, withdraw the key's old (count, mean) and add the new one."""
 

@@ -4,7 +4,7 @@ the rows of their batch forms."""
 import os
 import uuid
 
-from sensorflow.plans import aggregates, alerts, windows
+from sensorflow.plans import aggregates, windows
 from sensorflow.sources import landing, tables
 from sensorflow.streaming import jobs
 from tests.compare import assert_same_rows
@@ -22,11 +22,6 @@ def _replay(spark, scratch, build, parts=4, split=2):
     return spark.read.parquet(out)
 
 
-def test_jump_alert_resumes(spark, scratch):
-    folder = sf_dir("0.001")
-    assert_same_rows(_replay(spark, scratch, jobs.jump_alerts), folder, alerts.TEMPERATURE_JUMP_ALERT_SQL)
-
-
 def test_count_window_and_changelog_resume(spark, scratch):
     folder = sf_dir("0.001")
     assert_same_rows(_replay(spark, scratch, jobs.sliding_count_mean), folder, windows.SLIDING_COUNT_AVG_SQL)
