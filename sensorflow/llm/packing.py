@@ -91,15 +91,23 @@ def word_encoder(vocabulary: str) -> Remembered:
     """Little-endian 32-bit ids by white-space separated word; kept by a worker from task to task.
 
     Right for tokenizers that drop white space and case, never join what white space
-    separates, and split words from the marks behind them.  Letters alone are remembered
+    separates, split words from the marks behind them, and hand the letters a to z to their
+    model as they are: a word of these goes straight to it.  Letters alone are remembered
     longest, as they take the most time."""
     tokenizer = Tokenizer.from_str(vocabulary)
+    model = tokenizer.model
 
     def encode(word: bytes) -> bytes:
         ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return pack_ids(f"<{len(ids)}I", *ids)
 
-    letters = Remembered(encode, 100_000_000)
+    def encode_letters(word: bytes) -> bytes:
+        if not word.isascii():
+            return encode(word)
+        ids = [token.id for token in model.tokenize(word.decode())]
+        return pack_ids(f"<{len(ids)}I", *ids)
+
+    letters = Remembered(encode_letters, 100_000_000)
 
     def by_parts(word: bytes) -> bytes:
         core = word.rstrip(_MARKS).lower()
