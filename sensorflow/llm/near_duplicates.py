@@ -56,9 +56,9 @@ def word_pairs(known: Remembered, text: str | None) -> np.ndarray:
     return np.unique(_mixed(words))
 
 
-def set_number(pairs: np.ndarray) -> int:
-    """Equal for equal sets, and practically only for them."""
-    return int(_mixed(pairs * _SECOND).sum(dtype=np.uint64).view(np.int64))
+def set_numbers(pairs: np.ndarray) -> tuple[int, int]:
+    """Two 64-bit numbers: equal for equal sets, and practically only for them, also among billions."""
+    return tuple(int(_mixed(x).sum(dtype=np.uint64).view(np.int64)) for x in (pairs * _SECOND, (pairs ^ _MIX) * _FIRST))
 
 
 def samples(pairs: np.ndarray) -> np.ndarray:
@@ -103,40 +103,42 @@ def may_be_linked(left: Column, right: Column, n_left: Column, n_right: Column,
 
 
 def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``id``, ``n`` (set size), ``node`` (a number of the set), ``keys`` and ``sketch``."""
-    kind = "n long, node long, keys array<long>, sketch array<long>"
+    """``id``, ``n`` (set size), ``one`` and ``two`` (the set's numbers), ``keys`` and ``sketch``."""
+    kind = "n long, one long, two long, keys array<long>, sketch array<long>"
 
     @F.arrow_udf(kind)
     def sign(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = word_hashes()
         for texts in parts:
-            n, nodes, keys, bits = [], [], [], []
+            n, sets, keys, bits = [], [], [], []
             for t in texts:
                 pairs = word_pairs(known, t.as_py())
                 least = samples(pairs)
                 n.append(len(pairs))
-                nodes.append(set_number(pairs))
+                sets.append(set_numbers(pairs))
                 keys.append(band_keys(least))
                 bits.append(sketches(pairs, least))
             lists = [pa.FixedSizeListArray.from_arrays(np.concatenate([np.zeros(0, np.int64), *x]), w).cast(pa.list_(pa.int64()))
                      for x, w in ((keys, BANDS), (bits, SAMPLE_LONGS + SET_LONGS))]
-            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), *lists], names=["n", "node", "keys", "sketch"])
+            both = [pa.array([s[i] for s in sets], pa.int64()) for i in (0, 1)]
+            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), *both, *lists], names=["n", "one", "two", "keys", "sketch"])
 
     return docs.select(F.col(key).alias("id"), sign(F.col(text)).alias("s")).select("id", "s.*")
 
 
 def full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame) -> DataFrame:
-    """``node`` and its ``pairs`` for the rows of ``nodes`` (``node`` and the ``id`` of a document with this set)."""
+    """``node`` and its ``pairs`` for the rows of ``nodes`` (``node``, the
+    set's numbers and the ``id`` of a document with this set)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_hashes()
         for batch in batches:
-            sets = [(node, word_pairs(known, t.as_py())) for node, t in zip(batch.column(0).to_pylist(), batch.column(1))]
-            sets = [(node, pairs.view(np.int64)) for node, pairs in sets if node == set_number(pairs)]  # an id may be repeated
+            sets = [(*names, word_pairs(known, t.as_py())) for *names, t in zip(*[c.to_pylist() for c in batch.columns[:3]], batch.column(3))]
+            sets = [(node, pairs.view(np.int64)) for node, one, two, pairs in sets if (one, two) == set_numbers(pairs)]  # an id may be repeated
             yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in sets], pa.int64()), pa.array([p for _, p in sets], pa.list_(pa.int64()))],
                                              names=["node", "pairs"])
 
     found = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(nodes, "id")
-    return found.select("node", "text").mapInArrow(read, "node long, pairs array<long>").dropDuplicates(["node"])
+    return found.select("node", "one", "two", "text").mapInArrow(read, "node long, pairs array<long>").dropDuplicates(["node"])
 
 
 def linked(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -177,12 +179,13 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """``key``, ``n_shingles``, ``component_id`` (least ``key`` of the group) and ``kept`` (the row
     has that key) for every row of ``docs``."""
     signed = cut_lineage(signatures(docs, key, text))
-    classes = signed.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "keys", "sketch")])
+    classes = signed.where("n > 0").groupBy("one", "two").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "keys", "sketch")])
+    classes = cut_lineage(classes.withColumn("node", F.monotonically_increasing_id()))  # written, as it could differ when computed again
     members = classes.select("node", F.explode("keys").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size")).where("size > 1")
     shared = cut_lineage(members.join(buckets, "bucket"))
-    nodes = cut_lineage(classes.select("node", "id", "n", "keys", "sketch").join(shared.select("node").distinct(), "node"))
-    sets = cut_lineage(full_sets(docs, key, text, nodes.select("node", "id")))
+    nodes = cut_lineage(classes.join(shared.select("node").distinct(), "node"))
+    sets = cut_lineage(full_sets(docs, key, text, nodes.select("node", "one", "two", "id")))
 
     sketch = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     similar = may_be_linked(F.col("sketch_a"), F.col("sketch_b"), F.col("n_a"), F.col("n_b"), min_percent)
@@ -203,11 +206,11 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
               .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
     found = groups(labels, linked(across, sets, min_percent))
 
-    roots = classes.select("node", "id").join(found, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
+    roots = classes.select("node", "one", "two", "id").join(found, "node", "left").select("one", "two", "id", F.coalesce("root", "node").alias("root"))
     least = roots.groupBy("root").agg(F.min("id").alias("component"))
-    placed = signed.where("n > 0").select("id", "n", "node").join(roots.join(least, "root").select("node", "component"), "node")
-    alone = signed.where("n = 0").select("id", "n", "node", F.col("id").alias("component"))
-    return placed.select("id", "n", "node", "component").union(alone).select(
+    placed = signed.where("n > 0").select("id", "n", "one", "two").join(roots.join(least, "root").select("one", "two", "component"), ["one", "two"])
+    alone = signed.where("n = 0").select("id", "n", F.col("id").alias("component"))
+    return placed.select("id", "n", "component").union(alone).select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
         F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
 
