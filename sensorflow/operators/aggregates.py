@@ -27,17 +27,22 @@ def _mean(total: Column, n: Column) -> Column:
     return F.when(n > 0, total / n)
 
 
+def changelog_sums(value: str) -> dict[str, Column]:
+    """What the changelog adds up per key: rows, values and their total."""
+    v = F.col(value)
+    return {"_cnt": F.lit(1), "_nn": F.when(v.isNotNull(), F.lit(1)), "_sum": v}
+
+
 def retract_changelog(df: DataFrame, chunking: Chunking, key: str = "id", order: str = "seq",
-                      value: str = "temperature") -> DataFrame:
+                      value: str = "temperature", start: DataFrame | None = None) -> DataFrame:
     """Changelog of the per-key count and mean, one or two changes per row.
 
     A key's first row emits ``(change_no 0, is_add true, new result)``; every
     later row emits ``(0, false, old result)`` then ``(1, true, new result)``,
-    even when equal.  ``n`` rows over ``k`` keys give ``2n - k`` changes.
+    even when equal.  ``n`` rows over ``k`` keys give ``2n - k`` changes.  ``start`` may
+    hold the ``changelog_sums`` of earlier rows, which the changelog then continues.
     """
-    v = F.col(value)
-    sums = {"_cnt": F.lit(1), "_nn": F.when(v.isNotNull(), F.lit(1)), "_sum": v}
-    both = keyed_running_sums(df, [key], [order], sums, chunking, before="_old")
+    both = keyed_running_sums(df, [key], [order], changelog_sums(value), chunking, before="_old", start=start)
     new = F.struct(F.lit(1).alias("change_no"), F.lit(True).alias("is_add"),
                    F.col("_cnt").cast("bigint").alias("cnt"),
                    _mean(F.col("_sum"), F.col("_nn")).alias("avgTemp"))

@@ -75,15 +75,18 @@ def sessions(df: DataFrame, chunking: Chunking, time_col: str, gap_seconds: int
 
 
 def row_blocks(df: DataFrame, chunking: Chunking, key: str, order: list[str], preceding: int,
-               block_rows: int | None = None) -> DataFrame:
+               block_rows: int | None = None, step: Column | None = None) -> DataFrame:
     """Number each key's rows in ``order`` (``row_no`` 1, 2, …) and assign blocks.
 
     Adds ``row_no``, ``blk`` and ``ghost``.  Blocks hold ``block_rows`` consecutive
     numbers.  The last ``preceding`` rows of each block are repeated in the next one
     as ghosts, so that a window partitioned by ``(key, blk)`` and ordered by
-    ``row_no`` sees, for every other row, the ``preceding`` rows before it."""
+    ``row_no`` sees, for every other row, the ``preceding`` rows before it.
+
+    ``step`` is how far a row's number is from that of the row before it: 1, but for a key's
+    first row it may be more, to go on from earlier rows."""
     size = max(block_rows or BLOCK_ROWS, preceding)
-    numbered = keyed_running_sums(df, [key], order, {"row_no": F.lit(1)}, chunking)
+    numbered = keyed_running_sums(df, [key], order, {"row_no": F.lit(1) if step is None else step}, chunking)
     numbered = numbered.withColumn("row_no", F.col("row_no").cast("bigint"))
     own = F.floor((F.col("row_no") - 1) / F.lit(size)).cast("bigint")
     repeated = (F.col("row_no") - 1) % size >= size - preceding
@@ -92,10 +95,10 @@ def row_blocks(df: DataFrame, chunking: Chunking, key: str, order: list[str], pr
 
 
 def row_frame(df: DataFrame, chunking: Chunking, key: str, order: list[str], preceding: int,
-              aggs: dict[str, Column], block_rows: int | None = None) -> DataFrame:
+              aggs: dict[str, Column], block_rows: int | None = None, step: Column | None = None) -> DataFrame:
     """Per row, aggregates over the frame of the row and up to ``preceding``
     earlier rows of its key in ``order``; also adds ``row_no`` (1, 2, …)."""
-    blocks = row_blocks(df, chunking, key, order, preceding, block_rows)
+    blocks = row_blocks(df, chunking, key, order, preceding, block_rows, step)
     w = Window.partitionBy(key, "blk").orderBy("row_no").rowsBetween(-preceding, 0)
     framed = blocks.select("*", *[e.over(w).alias(n) for n, e in aggs.items()])
     return framed.where(~F.col("ghost")).drop("blk", "ghost")

@@ -61,27 +61,6 @@ def word_totals(lines: DataFrame) -> DataFrame:
     return tokenize(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def retract_changelog(readings: DataFrame) -> DataFrame:
-    """Retract changelog of per-sensor count and mean."""
-    require_rocksdb_state(readings.sparkSession)
-    r = _null_flag(readings.where(F.col("id").isNotNull()).select("seq", "id", "temperature"))
-    out = r.groupBy("id").transformWithStateInPandas(
-        processors.RetractChangelog(),
-        "seq bigint, change_no int, is_add boolean, id string, cnt bigint, avgTemp double, "
-        "_nan_avgTemp boolean", "append", "None")
-    return _restore_nan(out, ["seq", "change_no", "is_add", "id", "cnt", "avgTemp"])
-
-
-def sliding_count_mean(readings: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
-    """Count-window means per sensor: ``seq, id, row_no, avg_temp``."""
-    require_rocksdb_state(readings.sparkSession)
-    r = _null_flag(readings.where(F.col("id").isNotNull()).select("seq", "id", "temperature"))
-    out = r.groupBy("id").transformWithStateInPandas(
-        processors.SlidingCountMean(size, slide),
-        "seq bigint, id string, row_no bigint, avg_temp double, _nan_avg_temp boolean", "append", "None")
-    return _restore_nan(out, ["seq", "id", "row_no", "avg_temp"])
-
-
 def rise_alerts(readings: DataFrame, interval_s: int = 10, clock: str = "arrival",
                 watermark_delay: str = "1 second") -> DataFrame:
     """Sustained-rise alerts with event-time timers on ``clock``: ``id, fired_at, message``.

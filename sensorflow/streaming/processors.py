@@ -36,89 +36,6 @@ def _put(state, values: list) -> None:
         state.clear()
 
 
-def _mean(n: int, total: float, has_nan: bool) -> tuple[float | None, bool]:
-    """(mean, is_nan): null while no value, NaN once a NaN was seen."""
-    if n == 0:
-        return None, False
-    if has_nan:
-        return None, True
-    return total / n, False
-
-
-class RetractChangelog(StatefulProcessor):
-    """Per row, withdraw the key's old (count, mean) and add the new one."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "agg", "cnt bigint, n bigint, total double, has_nan boolean, last_seq bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        saved = self.state.get()
-        cnt, n, total, has_nan = (saved[0], saved[1], saved[2], saved[3]) if saved else (0, 0, 0.0, False)
-        pdf = _rows(rows, ["seq"], (saved[4],) if saved else None)
-        out = []
-        for seq, t, null in zip(pdf["seq"], pdf["temperature"], pdf["temperature_is_null"]):
-            seq = int(seq)
-            if cnt:
-                old, old_nan = _mean(n, total, has_nan)
-                out.append((seq, 0, False, key[0], cnt, old, old_nan))
-            cnt += 1
-            if not null:
-                n += 1
-                if math.isnan(t):
-                    has_nan = True
-                else:
-                    total += float(t)
-            new, new_nan = _mean(n, total, has_nan)
-            out.append((seq, 1 if cnt > 1 else 0, True, key[0], cnt, new, new_nan))
-        if len(pdf):
-            self.state.update((cnt, n, total, has_nan, int(pdf["seq"].iloc[-1])))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "change_no", "is_add", "id", "cnt", "avgTemp", "_nan_avgTemp"])
-
-    def close(self) -> None:
-        pass
-
-
-class SlidingCountMean(StatefulProcessor):
-    """At every ``slide``-th row of a key, the mean of its last ``size`` rows."""
-
-    def __init__(self, size: int = 10, slide: int = 2):
-        self.size, self.slide = size, slide
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("pos", "row_no bigint, last_seq bigint")
-        self.recent = handle.getListState("recent", "t double, is_null boolean, is_nan boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        saved = self.state.get()
-        row_no = saved[0] if saved else 0
-        recent = [None if null else (float("nan") if nan else t) for t, null, nan in (self.recent.get() or [])]
-        pdf = _rows(rows, ["seq"], (saved[1],) if saved else None)
-        out = []
-        for seq, t, null in zip(pdf["seq"], pdf["temperature"], pdf["temperature_is_null"]):
-            row_no += 1
-            recent = (recent + [None if null else float(t)])[-self.size:]
-            if row_no % self.slide == 0:
-                values = [v for v in recent if v is not None]
-                total = 0.0
-                for v in values:
-                    total += v
-                nan = any(math.isnan(v) for v in values)
-                mean = None if not values or nan else total / len(values)
-                out.append((int(seq), key[0], row_no, mean, bool(values) and nan))
-        if len(pdf):
-            self.state.update((row_no, int(pdf["seq"].iloc[-1])))
-            keep = recent[-(self.size - 1):] if self.size > 1 else []
-            _put(self.recent, [(0.0 if v is None or math.isnan(v) else v, v is None,
-                                v is not None and math.isnan(v)) for v in keep])
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "id", "row_no", "avg_temp", "_nan_avg_temp"])
-
-    def close(self) -> None:
-        pass
-
-
 class RiseAlert(StatefulProcessor):
     """Sustained-rise alert with one event-time timer per key.
 
@@ -184,58 +101,56 @@ class RiseAlert(StatefulProcessor):
 
 class OverRows(StatefulProcessor):
     """Count and mean over each row and the key's ``preceding`` earlier rows in
-    event-time order.  Rows wait in state until the watermark passes their
-    event time, then are handled in (ts, seq) order; a row at or before the
-    last handled one of its key is dropped."""
+    event-time order.  Rows wait in state, by event time, until the watermark passes it.
+    Each event time has one timer, and timers fire in order; a batch so only touches the
+    times of its own rows and those that are due, however many wait.  A row at or before
+    the last handled one of its key in (ts, seq) order is dropped."""
 
     def __init__(self, preceding: int = 2):
         self.preceding = preceding
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.pending = handle.getListState(
-            "pending", "seq bigint, ts bigint, t double, is_null boolean, is_nan boolean")
+        self.waiting = handle.getMapState(
+            "waiting", "ts bigint", "rows array<struct<seq:bigint,t:double,is_null:boolean,is_nan:boolean>>")
         self.recent = handle.getListState("recent", "t double, is_null boolean, is_nan boolean")
         self.last = handle.getValueState("last", "ts bigint, seq bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
-        waiting = list(self.pending.get() or [])
-        for seq, ts, t, null in zip(pdf["seq"], pdf["ts"], pdf["temperature"], pdf["temperature_is_null"]):
-            nan = (not null) and math.isnan(t)
-            waiting.append((int(seq), int(ts), 0.0 if null or nan else float(t), bool(null), bool(nan)))
-            self.handle.registerTimer(int(ts) * 1000)
-        _put(self.pending, waiting)
+        for ts, same in pdf.groupby("ts"):
+            ts = int(ts)
+            new = []
+            for seq, t, null in zip(same["seq"], same["temperature"], same["temperature_is_null"]):
+                nan = (not null) and math.isnan(t)
+                new.append((int(seq), 0.0 if null or nan else float(t), bool(null), bool(nan)))
+            before = self.waiting.getValue((ts,))
+            if before is None:
+                self.handle.registerTimer(ts * 1000)
+            self.waiting.updateValue((ts,), ([*map(tuple, before[0] if before else ()), *new],))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        wm = timerValues.getCurrentWatermarkInMs()
-        waiting = sorted(set(self.pending.get() or []), key=lambda r: (r[1], r[0]))
-        due = [r for r in waiting if r[1] * 1000 <= wm]
-        if not due:
-            return
-        _put(self.pending, [r for r in waiting if r[1] * 1000 > wm])
+        ts = expiredTimerInfo.getExpiryTimeInMs() // 1000
+        due = sorted(map(tuple, self.waiting.getValue((ts,))[0]))
+        self.waiting.removeKey((ts,))
         last = self.last.get()
         recent = [None if n else (float("nan") if x else t) for t, n, x in (self.recent.get() or [])]
         out = []
-        for seq, ts, t, null, nan in due:
+        for seq, t, null, nan in due:
             if last is not None and (ts, seq) <= (last[0], last[1]):
                 continue
             recent = (recent + [None if null else (float("nan") if nan else t)])[-(self.preceding + 1):]
             values = [v for v in recent if v is not None]
-            total = 0.0
-            for v in values:
-                total += v
             is_nan = any(math.isnan(v) for v in values)
-            mean = None if not values or is_nan else total / len(values)
+            mean = None if not values or is_nan else sum(values) / len(values)
             out.append((seq, key[0], ts, len(recent), mean, bool(values) and is_nan))
             last = (ts, seq)
-        if last is not None:
-            self.last.update(last)
-        keep = recent[-self.preceding:] if self.preceding else []
-        _put(self.recent, [(0.0 if v is None or math.isnan(v) else v, v is None, v is not None and math.isnan(v))
-                           for v in keep])
         if out:
+            self.last.update(last)
+            keep = recent[-self.preceding:] if self.preceding else []
+            _put(self.recent, [(0.0 if v is None or math.isnan(v) else v, v is None, v is not None and math.isnan(v))
+                               for v in keep])
             yield pd.DataFrame(out, columns=["seq", "id", "ts", "cnt", "avg_temp", "_nan_avg_temp"])
 
     def close(self) -> None:

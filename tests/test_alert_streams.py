@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow.plans import aggregates, windows
 from sensorflow.plans import alerts as alert_jobs
 from sensorflow.plans.recovery import recover_quarantined, usual_form
 from sensorflow.plans.topic import quarantine_bad_lines
 from sensorflow.sources import kafka, landing, tables
-from sensorflow.streaming import alerts, jobs, topic
+from sensorflow.streaming import alerts, counting, jobs, topic
 from sensorflow.streaming.latest import latest_writer
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
@@ -45,6 +46,54 @@ def test_jump_alerts_of_a_hot_sensor_resume(spark, small_chunks, tmp_path):
     assert assert_same_rows(found, sf_dir("0.001"), alert_jobs.TEMPERATURE_JUMP_ALERT_SQL) > 50
 
 
+@pytest.mark.parametrize("writer, table, sql", [
+    (counting.changelog_writer, "changes", aggregates.RETRACT_CHANGELOG_SQL), (counting.sliding_mean_writer, "means", windows.SLIDING_COUNT_AVG_SQL)])
+def test_changelog_and_count_windows_resume(spark, small_chunks, tmp_path, writer, table, sql):
+    replay(spark, tmp_path, tables.readings(spark, sf_dir("0.001")), "seq", writer(f"{tmp_path}/out"))
+    assert assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{table}").drop("batch_id"), sf_dir("0.001"), sql) > 1000
+
+
+@pytest.mark.parametrize("size, slide", [(1, 1), (2, 3), (7, 2)])
+def test_count_windows_of_few_rows_go_on(spark, tmp_path, size, slide):
+    values = [None if i % 5 == 3 else float(i * i) for i in range(23)]
+    handle = counting.sliding_mean_writer(str(tmp_path), size, slide)
+    for batch_id, (low, high) in enumerate([(0, 1), (1, 3), (2, 3), (3, 20), (15, 23)]):  # some again, one batch with nothing new
+        handle(spark.createDataFrame([(i, "a", values[i]) for i in range(low, high)], "seq long, id string, temperature double"), batch_id)
+    got = spark.read.parquet(f"{tmp_path}/means").orderBy("seq").collect()
+    frames = {n: [v for v in values[max(n - size, 0):n] if v is not None] for n in range(slide, 24, slide)}
+    assert [(r.row_no, r.avg_temp) for r in got] == [(n, pytest.approx(sum(f) / len(f)) if f else None) for n, f in frames.items()]
+
+
+class StoppingTopic:
+    """Keeps published records in a folder, and stops half-way through its second call."""
+
+    def __init__(self, folder):
+        self.folder, self.calls = folder, 0
+
+    def send(self, rows):
+        self.calls += 1
+        half = rows.where("log_offset % 2 = 0") if self.calls == 2 else rows
+        half.write.mode("append").parquet(self.folder)
+        if self.calls == 2:
+            raise RuntimeError("stopped before the commit")
+
+    def sent(self, spark, since):
+        return spark.read.parquet(self.folder).where(F.col("published_at") >= since).select("topic_partition", "log_offset")
+
+
+def test_records_are_published_once(spark, tmp_path):
+    target = StoppingTopic(f"{tmp_path}/published")
+    replay(spark, tmp_path, stored_topic(spark), "_order", topic.writer(f"{tmp_path}/out", {"texts": topic.reading_texts}, {"texts": target}), fails_at=None)
+    place = ["topic_partition", "log_offset"]
+    assert rows(spark.read.parquet(target.folder).select(place)) == sorted(repr(r) for r in spark.createDataFrame(topic_readings(spark)).select(place).collect())
+
+
+def test_source_positions_are_read_from_headers(spark):
+    records = spark.sql("""select array(struct('trace' as key, encode('x', 'UTF-8') as value), struct('source' as key, encode('3:12', 'UTF-8') as value)) as headers
+                           union all select null union all select array(struct('trace', encode('x', 'UTF-8')))""")
+    assert [tuple(r) for r in topic.source_positions(records).collect()] == [(3, 12)]
+
+
 @pytest.mark.parametrize("order", ["_order", "offset"])
 def test_topic_alerts_resume(spark, tmp_path, order):
     """Also when partitions are read at different speeds, as they are in the order of their offsets."""

@@ -1,33 +1,10 @@
-"""Streaming jobs replayed from a landing folder, stopped and restarted, give
-the rows of their batch forms."""
+"""Streaming jobs that need a checkpoint folder."""
 
-import os
-import uuid
-
-from sensorflow.plans import aggregates, windows
-from sensorflow.sources import landing, tables
+from sensorflow.sources import tables
 from sensorflow.streaming import jobs
-from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
 
-def _replay(spark, scratch, build, parts=4, split=2):
-    base = os.path.join(scratch, "stream", uuid.uuid4().hex)
-    land, out, ckpt = (os.path.join(base, d) for d in ("landing", "out", "checkpoint"))
-    src = tables.readings(spark, sf_dir("0.001"))
-    bounds = landing.slice_bounds(src, "seq", parts)
-    for first, last in ((0, split), (split, None)):
-        landing.land_in_order(src, "seq", parts, land, first=first, last=last, bounds=bounds)
-        jobs.run(build(landing.read_landing(spark, land, src.schema)), out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
-
-
-def test_count_window_and_changelog_resume(spark, scratch):
-    folder = sf_dir("0.001")
-    assert_same_rows(_replay(spark, scratch, jobs.sliding_count_mean), folder, windows.SLIDING_COUNT_AVG_SQL)
-    assert_same_rows(_replay(spark, scratch, jobs.retract_changelog), folder, aggregates.RETRACT_CHANGELOG_SQL)
-
-
 def test_checkpoint_is_required(spark):
     import pytest
 
