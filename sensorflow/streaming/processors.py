@@ -42,7 +42,8 @@ class RiseAlert(StatefulProcessor):
     The clock is a data column (microseconds, ``clock_us``) that the query also
     uses as its event time; a timer fires when the watermark passes it, and a
     due timer fires before the key's next row is handled, even inside one
-    micro-batch."""
+    micro-batch.  Only the alert still pending after a batch's rows needs a timer, so
+    each batch sets at most one per key."""
 
     def __init__(self, interval_s: int = 10, initial: float = SMALLEST_POSITIVE_DOUBLE):
         self.step_us = interval_s * 1_000_000
@@ -65,23 +66,26 @@ class RiseAlert(StatefulProcessor):
             due, timer_ms, last_seq = saved[2], saved[3], saved[4]
         else:
             last, due, timer_ms, last_seq = self.initial, None, None, None
+        set_ms = timer_ms
         pdf = _rows(rows, ["seq"], (last_seq,) if last_seq is not None else None)
         fired = []
         for t, c in zip(pdf["temperature"], pdf["clock_us"]):
             t, c = float(t), int(c)
             if due is not None and due <= c:
                 fired.append(due)
-                self.handle.deleteTimer(timer_ms)
-                due = timer_ms = None
+                due = None
             if not (math.isnan(t) or math.isnan(last)):
                 if t > last and due is None:
                     due = c + self.step_us
-                    timer_ms = -(-due // 1000)
-                    self.handle.registerTimer(timer_ms)
-                elif t <= last and due is not None:
-                    self.handle.deleteTimer(timer_ms)
-                    due = timer_ms = None
+                elif t <= last:
+                    due = None
             last = t
+        timer_ms = None if due is None else -(-due // 1000)
+        if timer_ms != set_ms:
+            if set_ms is not None:
+                self.handle.deleteTimer(set_ms)
+            if timer_ms is not None:
+                self.handle.registerTimer(timer_ms)
         if len(pdf):
             nan = math.isnan(last)
             self.state.update((0.0 if nan else last, nan, due, timer_ms, int(pdf["seq"].iloc[-1])))
