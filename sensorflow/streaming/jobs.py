@@ -79,7 +79,9 @@ def rise_alerts(readings: DataFrame, interval_s: int = 10, clock: str = "arrival
 def over_rows(readings: DataFrame, preceding: int = 2, delay: str = "2 seconds") -> DataFrame:
     """Per reading, count and mean over it and its sensor's ``preceding``
     earlier readings in event-time order, emitted once the watermark on the
-    event time passes it: ``seq, id, rt, cnt, avg_temp``."""
+    event time passes it: ``seq, id, rt, cnt, avg_temp``.
+
+    One task handles all rows of a sensor; :mod:`sensorflow.streaming.over` spreads them."""
     require_rocksdb_state(readings.sparkSession)
     r = readings.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", delay)
     r = _null_flag(r.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
