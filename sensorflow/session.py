@@ -11,6 +11,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffled partitions are merged up to this size.  Sorts, windows and hash tables take
+    # about 30 times as much memory, as rows are compressed in the shuffle.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Long texts must not fill the memory of Python workers.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -20,6 +23,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def build_session(master: str | None = None, app_name: str = "sensorflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -42,6 +47,8 @@ def prepare(spark: SparkSession) -> SparkSession:
                 "spark.sql.execution.arrow.maxBytesPerBatch",
                 "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, DEFAULT_CONF[key])
+    if spark.conf.get(ADVISORY_SIZE, None) is None:  # a size that the user has chosen stays
+        spark.conf.set(ADVISORY_SIZE, DEFAULT_CONF[ADVISORY_SIZE])
     ship_package(spark)
     return spark
 
