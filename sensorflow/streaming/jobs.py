@@ -94,27 +94,6 @@ def over_rows(readings: DataFrame, preceding: int = 2, delay: str = "2 seconds")
     return out.select("seq", "id", F.timestamp_seconds("ts").alias("rt"), "cnt", "avg_temp")
 
 
-def tumbling_counts(readings: DataFrame, time_col: str = "arrival", size: str = "15 seconds",
-                    delay: str = "1 millisecond") -> DataFrame:
-    """Rows per sensor and tumbling window, each window emitted once when the
-    watermark on ``time_col`` passes its end (append mode).  ``delay`` keeps rows at
-    the very time of the watermark.  Redelivered rows
-    (same ``seq``) count once; the watermark bounds the deduplication state."""
-    r = readings.withWatermark(time_col, delay).dropDuplicates(["seq", time_col])
-    r = r.where(F.col("id").isNotNull())
-    g = r.groupBy("id", F.window(time_col, size).alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
-    return g.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
-
-
-def session_counts(readings: DataFrame, time_col: str = "arrival", gap: str = "60 seconds",
-                   delay: str = "1 millisecond") -> DataFrame:
-    """Per-sensor sessions of ``time_col``, each emitted once when it closes."""
-    r = readings.withWatermark(time_col, delay).dropDuplicates(["seq", time_col])
-    r = r.where(F.col("id").isNotNull())
-    g = r.groupBy("id", F.session_window(time_col, gap).alias("s")).agg(F.count(F.lit(1)).alias("cnt"))
-    return g.select("id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "cnt")
-
-
 def select_where(readings: DataFrame, sensor: str = "sensor_1") -> DataFrame:
     """id and temperature of one sensor's readings, appended as they arrive.  A reading
     delivered again is dropped: by its ``seq``, or as late once that is forgotten."""
