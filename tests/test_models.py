@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from sensorflow.functions import parsing
-from sensorflow.functions.formatting import reading_text
+from sensorflow.functions.formatting import java_double_string, reading_text
 from sensorflow.operators import alerts, lateness, windows
 from sensorflow.operators.scan import Chunking
 from sensorflow.operators.text import tokenize
@@ -160,3 +160,12 @@ def test_reading_text(spark):
     assert got == ["SensorReading(id=sensor_1, timestamp=1547718199, temperature=35.8)",
                    "SensorReading(id=null, timestamp=null, temperature=null)",
                    "SensorReading(id=x, timestamp=1, temperature=1.0E7)"]
+
+
+def test_double_text_is_a_small_expression_and_the_shortest_form(spark):
+    assert len(str(java_double_string("x"))) < 10_000  # each task sets it up anew
+    values = [0.1 + 0.2, -1 / 3, 2 / 3 * 1e9, 1.2345678901234567e-5, 9007199254740993.0, 1.7976931348623157e308]
+    df = spark.createDataFrame([(x,) for x in values], "x double")
+    got = [r[0] for r in df.select(java_double_string("x")).collect()]
+    assert got == ["0.30000000000000004", "-0.3333333333333333", "6.666666666666666E8", "1.2345678901234568E-5",
+                   "9.007199254740992E15", "1.7976931348623157E308"]
